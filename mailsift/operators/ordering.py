@@ -36,6 +36,7 @@ def running_totals(
     order: list[str] | tuple[str, ...],
     sums: dict[str, Column] | None = None,
     lags: dict[str, Column] | None = None,
+    maxes: dict[str, Column] | None = None,
     inclusive: bool = False,
     buckets: int | None = None,
     checkpoint: bool = True,
@@ -46,7 +47,8 @@ def running_totals(
     rows of the same key strictly before the row (``inclusive`` adds the row
     itself); it is 0 when nothing precedes. ``lags`` maps an output name to a
     column whose value at the previous row of the key is returned (null for the
-    key's first row). ``order`` must be a total order (end it with a unique id).
+    key's first row). ``maxes`` maps an output name to a column whose running
+    maximum over the same frame as ``sums`` is returned (null if none). ``order`` must be a total order (end it with a unique id).
     Pass a narrow frame: the bucketed rows are checkpointed so both uses of the
     slice number see the same assignment.
     """
@@ -54,10 +56,12 @@ def running_totals(
     order = list(order)
     sums = dict(sums or {})
     lags = dict(lags or {})
+    maxes = dict(maxes or {})
     n = _bucket_count(df, buckets)
 
     extra = [c.alias(f"__s_{name}") for name, c in sums.items()]
     extra += [c.alias(f"__l_{name}") for name, c in lags.items()]
+    extra += [c.alias(f"__m_{name}") for name, c in maxes.items()]
     base = df.select("*", *extra)
     sliced = base.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys + order])
     sliced = sliced.withColumn("__b", F.spark_partition_id())
@@ -67,6 +71,7 @@ def running_totals(
     order_struct = F.struct(*[F.col(c) for c in order])
     aggs = [F.sum(f"__s_{name}").alias(f"__t_{name}") for name in sums]
     aggs += [F.max_by(f"__l_{name}", order_struct).alias(f"__e_{name}") for name in lags]
+    aggs += [F.max(f"__m_{name}").alias(f"__x_{name}") for name in maxes]
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("__rows")]
     totals = sliced.groupBy(*keys, "__b").agg(*aggs)
@@ -78,6 +83,7 @@ def running_totals(
         F.col("__b").alias("__ob"),
         *[F.sum(f"__t_{name}").over(before).alias(f"__o_{name}") for name in sums],
         *[F.lag(f"__e_{name}").over(wk).alias(f"__p_{name}") for name in lags],
+        *[F.max(f"__x_{name}").over(before).alias(f"__q_{name}") for name in maxes],
     )
     cond = [sliced[k].eqNullSafe(offsets[f"__k_{i}"]) for i, k in enumerate(keys)]
     cond.append(sliced["__b"] == offsets["__ob"])
@@ -89,13 +95,16 @@ def running_totals(
     for name in sums:
         inner = F.coalesce(F.sum(f"__s_{name}").over(frame), F.lit(0))
         out = out.withColumn(name, F.coalesce(F.col(f"__o_{name}"), F.lit(0)) + inner)
+    for name in maxes:
+        inner = F.max(f"__m_{name}").over(frame)
+        out = out.withColumn(name, F.greatest(F.col(f"__q_{name}"), inner))
     if lags:
         first = F.row_number().over(wr) == 1
         for name in lags:
             out = out.withColumn(
                 name, F.when(first, F.col(f"__p_{name}")).otherwise(F.lag(f"__l_{name}").over(wr))
             )
-    keep = [c for c in df.columns] + list(sums) + list(lags)
+    keep = [c for c in df.columns] + list(sums) + list(lags) + list(maxes)
     return out.select(*keep)
 
 
