@@ -225,3 +225,72 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_category(spark: SparkSession, root: str) -> DataFrame:
     return splits.encode_category(calendar_table(spark, root), "timezone_region")
+
+
+# --- sender profiles ----------------------------------------------------------
+
+
+def _seq(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators.profiles import sender_sequence
+
+    return sender_sequence(messages(spark, root))
+
+
+def sender_summary(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_summary(messages(spark, root))
+
+
+def sender_peak_volume(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_peak_volume(messages(spark, root))
+
+
+def sender_frequency_profile(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_frequency_profile(_seq(spark, root))
+
+
+def sender_interarrival(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_interarrival(_seq(spark, root))
+
+
+def sender_rhythm(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_rhythm(calendar_table(spark, root))
+
+
+def sender_bursts(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_bursts(_seq(spark, root))
+
+
+def sender_velocity(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_velocity(_seq(spark, root))
+
+
+def sender_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_sessions(_seq(spark, root))
+
+
+def sender_irregularity(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_irregularity(_seq(spark, root))
+
+
+def sender_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles
+
+    return profiles.sender_lifecycle(_seq(spark, root))
