@@ -294,3 +294,310 @@ def sender_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     from mailsift.operators import profiles
 
     return profiles.sender_lifecycle(_seq(spark, root))
+
+
+# --- graph ----------------------------------------------------------------------
+
+
+def _edges(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.build_edges(messages(spark, root))
+
+
+def build_edges(spark: SparkSession, root: str) -> DataFrame:
+    return _edges(spark, root)
+
+
+def graph_summary(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph, profiles
+
+    m = messages(spark, root)
+    return graph.graph_summary(graph.build_edges(m), profiles.sender_summary(m))
+
+
+def sender_graph_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.sender_graph_metrics(_edges(spark, root))
+
+
+def triangles_clustering(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.triangles_clustering(_edges(spark, root))
+
+
+def pagerank(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.pagerank(_edges(spark, root))
+
+
+def eigenvector_centrality(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.eigenvector_centrality(_edges(spark, root))
+
+
+def hits_hubs(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.hits_hubs(_edges(spark, root))
+
+
+def closeness_harmonic(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.closeness_harmonic(_edges(spark, root))
+
+
+def core_number(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.core_number(_edges(spark, root))
+
+
+def strong_components(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.strong_components(_edges(spark, root))
+
+
+def eccentricity(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    e = _edges(spark, root).cache()
+    return graph.eccentricity(e, graph.strong_components(e))
+
+
+def neighbor_features(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    e = _edges(spark, root).cache()
+    return graph.neighbor_features(
+        e, graph.sender_graph_metrics(e), graph.triangles_clustering(e), graph.pagerank(e)
+    )
+
+
+def ego_network(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    e = _edges(spark, root).cache()
+    return graph.ego_network(e, graph.sender_graph_metrics(e))
+
+
+def class_mixing(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph, profiles
+
+    m = messages(spark, root)
+    return graph.class_mixing(graph.build_edges(m), profiles.sender_summary(m))
+
+
+def train_graph_features(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    m = messages(spark, root)
+    return graph.train_graph_features(m, splits.chronological_split(m))
+
+
+def pit_graph_degrees(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.pit_graph_degrees(messages(spark, root))
+
+
+def pit_graph_clustering(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.pit_graph_clustering(messages(spark, root))
+
+
+def pit_graph_centrality(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import graph
+
+    return graph.pit_graph_centrality(messages(spark, root))
+
+
+# --- reports and statistics -----------------------------------------------------------
+
+
+def _meta_labeled(spark: SparkSession, root: str) -> DataFrame:
+    m = messages(spark, root)
+    return text.text_meta_features(m).join(m.select("email_id", "label"), "email_id")
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.profile_columns(text.text_meta_features(messages(spark, root)), text.TEXT_META_NUMERIC)
+
+
+def label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.label_distribution(messages(spark, root))
+
+
+def label_rate_by(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.label_rate_by(calendar_table(spark, root))
+
+
+def label_rate_pivot(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.label_rate_pivot(calendar_table(spark, root))
+
+
+def rank_segments(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.rank_segments(reports.label_rate_pivot(calendar_table(spark, root)))
+
+
+def temporal_concentration(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.temporal_concentration(calendar_table(spark, root))
+
+
+def sender_volume_report(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles, reports
+
+    return reports.sender_volume_report(profiles.sender_summary(messages(spark, root)))
+
+
+def gap_report(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles, reports
+
+    m = messages(spark, root)
+    return reports.gap_report(profiles.sender_sequence(m), profiles.sender_summary(m))
+
+
+def behavior_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import profiles, reports
+
+    m = messages(spark, root)
+    return reports.behavior_cohorts(profiles.sender_profile(m, calendar.calendar_features(m)))
+
+
+def histogram(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.histogram(_meta_labeled(spark, root), "text_length")
+
+
+def ecdf(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.ecdf(_meta_labeled(spark, root), "text_length")
+
+
+def density(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    meta = _meta_labeled(spark, root).withColumn("log_length", F.log1p("text_length"))
+    return reports.density(meta, "log_length")
+
+
+def winsorize(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.winsorize(_meta_labeled(spark, root), "text_length")
+
+
+def compare_classes(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import reports
+
+    return reports.compare_classes(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def t_test(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.t_test(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def cohens_d(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.cohens_d(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def chi_square(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.chi_square(calendar_table(spark, root), "timezone_region")
+
+
+def mann_whitney(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.mann_whitney(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def ks_two_sample(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.ks_two_sample(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def distribution_overlap(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.distribution_overlap(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def rank_features_auc(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.rank_features_auc(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def information_value(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.information_value(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.correlation_pairs(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def label_correlation(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import history, profiles, stats
+
+    m = messages(spark, root)
+    meta = text.text_meta_features(m).join(m.select("email_id", "label", "sender"), "email_id")
+    pit = history.pit_sender_history(m).select("email_id", "prior_spam_rate")
+    whole = profiles.sender_summary(m).select("sender", "spam_rate")
+    df = meta.join(pit, "email_id").join(whole, "sender")
+    return stats.label_correlation(df, text.TEXT_META_NUMERIC + ["prior_spam_rate", "spam_rate"])
+
+
+def select_discriminative(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.select_discriminative(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def mine_threshold_rules(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.mine_threshold_rules(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def complementary_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.complementary_pairs(_meta_labeled(spark, root), text.TEXT_META_NUMERIC)
+
+
+def shortcut_audit(spark: SparkSession, root: str) -> DataFrame:
+    from mailsift.operators import stats
+
+    return stats.shortcut_audit(_meta_labeled(spark, root))

@@ -63,13 +63,20 @@ def _normalised(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fill_receivers(rows: DataFrame, corpus_prefix: bool = False) -> DataFrame:
-    """Number null receivers per archive by record locator, without a per-archive task."""
+def _fill_receivers(rows: DataFrame, corpus_prefix: bool = False, offsets: DataFrame | None = None) -> DataFrame:
+    """Number null receivers per archive by record locator, without a per-archive task.
+
+    ``offsets`` (corpus, offset) continues the numbering of earlier batches.
+    """
     present = rows.filter(F.col("receiver").isNotNull())
     missing = rows.filter(F.col("receiver").isNull())
     numbered = running_totals(
         missing, ["corpus"], ["email_id"], sums={"_k": F.lit(1).cast("long")}, inclusive=True
     )
+    if offsets is not None:
+        numbered = numbered.join(F.broadcast(offsets), "corpus", "left").withColumn(
+            "_k", F.col("_k") + F.coalesce(F.col("offset"), F.lit(0))
+        ).drop("offset")
     label = F.concat(F.lit("na"), F.col("_k").cast("string"))
     if corpus_prefix:
         label = F.concat(F.col("corpus"), F.lit(":"), label)
@@ -77,10 +84,10 @@ def _fill_receivers(rows: DataFrame, corpus_prefix: bool = False) -> DataFrame:
     return present.unionByName(numbered)
 
 
-def clean_mail(raw: DataFrame, corpus_prefix: bool = False) -> CleanedMail:
+def clean_mail(raw: DataFrame, corpus_prefix: bool = False, receiver_offsets: DataFrame | None = None) -> CleanedMail:
     """Clean raw mail records into M plus a quarantine of rejected records with a reason."""
     require_columns(raw, MAIL_RAW_SCHEMA.fieldNames(), "mail records")
-    rows = _fill_receivers(_normalised(raw), corpus_prefix)
+    rows = _fill_receivers(_normalised(raw), corpus_prefix, receiver_offsets)
     sender = F.col("sender")
     reason = (
         F.when(sender.isNull() | (sender == "") | (sender == "nan"), F.lit("no_sender"))
