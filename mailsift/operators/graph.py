@@ -347,7 +347,7 @@ def reach_distances(e: DataFrame, keys=(), max_hops: int | None = None, sources:
 
 def closeness_harmonic(e: DataFrame, keys=(), max_hops: int | None = None) -> DataFrame:
     """Closeness (r / sum d) * (r / (n - 1)) and harmonic sum 1/d over incoming hop distances."""
-    keys = list(keys)
+    e, keys, drop = _keyed(e, keys)
     nodes = vertices(e, keys)
     sizes = nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     d = reach_distances(e, keys, max_hops).filter(F.col("d") > 0)
@@ -357,7 +357,8 @@ def closeness_harmonic(e: DataFrame, keys=(), max_hops: int | None = None) -> Da
     out = nodes.join(sizes, keys).join(agg, keys + ["node"], "left")
     r = F.coalesce(F.col("r"), F.lit(0))
     close = F.when((r > 0) & (F.col("_n") > 1), (r / F.col("sd")) * (r / (F.col("_n") - 1))).otherwise(F.lit(0.0))
-    return out.select(*keys, "node", close.alias("closeness"), F.coalesce(F.col("harmonic"), F.lit(0.0)).alias("harmonic"))
+    out = out.select(*keys, "node", close.alias("closeness"), F.coalesce(F.col("harmonic"), F.lit(0.0)).alias("harmonic"))
+    return out.drop("_g") if drop else out
 
 
 def core_number(e: DataFrame, max_iter: int = 1000) -> DataFrame:

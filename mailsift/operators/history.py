@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from mailsift.functions.addresses import sender_domain
 from mailsift.operators.ordering import MESSAGE_ORDER, running_totals
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970 of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
 
 
 def _rate(num: Column, den: Column, default: Column) -> Column:

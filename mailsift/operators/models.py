@@ -240,28 +240,43 @@ def stratified_folds(df: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     return df.join(ranked.select("email_id", ((F.col("_r") - 1) % k).cast("int").alias("fold")), "email_id")
 
 
-def tune_hyperparameters(train: DataFrame, features: list[str], draws: int = 20, folds: int = 3, seed: int = 42, models=None) -> DataFrame:
-    """Random search on positive-class F1 with stratified folds: ``(model, draw, params, cv_f1, best)``."""
+def tune_hyperparameters(
+    train: DataFrame, features: list[str], draws: int = 20, folds: int = 3, seed: int = 42, models=None, parallelism: int = 8
+) -> DataFrame:
+    """Random search on positive-class F1 with stratified folds: ``(model, draw, params, cv_f1, best)``.
+
+    Each model's draws become the parameter maps of one ``CrossValidator`` over
+    a fixed stratified fold column, so fold fits run in parallel on the cluster
+    and repeated draws are fitted once.
+    """
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator
+
     rng = random.Random(seed)
-    data = stratified_folds(train, folds, seed).cache()
+    data = stratified_folds(train, folds, seed).withColumn("fold", F.col("fold").cast("int")).cache()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="fMeasureByLabel", metricLabel=1.0)
     rows = []
     for name in models or list(SEARCH_SPACES):
         space = SEARCH_SPACES[name]
-        seen = {}
-        for d in range(draws):
-            params = {k: rng.choice(v) for k, v in sorted(space.items())}
+        drawn = [{k: rng.choice(v) for k, v in sorted(space.items())} for _ in range(draws)]
+        keys = list(dict.fromkeys(json.dumps(d, sort_keys=True) for d in drawn))
+        pipe = feature_pipeline(features, name)
+        est = pipe.getStages()[-1]
+        maps = []
+        for key in keys:
+            params = json.loads(key)
+            if name == "logistic":
+                c = params.pop("C")
+                params["regParam"] = 1.0 / c
+            maps.append({est.getParam(k): v for k, v in params.items()})
+        cv = CrossValidator(
+            estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold", parallelism=parallelism, seed=seed
+        )
+        scores = dict(zip(keys, cv.fit(data).avgMetrics))
+        for d, params in enumerate(drawn):
             key = json.dumps(params, sort_keys=True)
-            if key not in seen:
-                f1s = []
-                for f in range(folds):
-                    tr = data.filter(F.col("fold") != f)
-                    te = data.filter(F.col("fold") == f)
-                    _, scored = fit_score(tr, te, features, name, dict(params))
-                    f1s.append(positive_metrics(scored.withColumn("model", F.lit(name)).select(
-                        "model", F.col("predicted").alias("predicted_label"), F.col("label").alias("true_label")
-                    )).first()["f1"])
-                seen[key] = sum(f1s) / len(f1s)
-            rows.append((name, d, key, float(seen[key])))
+            rows.append((name, d, key, float(scores[key])))
+    data.unpersist()
     best = {}
     for name, d, key, f1 in rows:
         if name not in best or f1 > best[name][1]:

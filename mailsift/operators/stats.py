@@ -18,6 +18,16 @@ from mailsift.functions.distributions import chi2_sf, kolmogorov_sf, norm_sf, t_
 from mailsift.operators.ordering import running_totals
 from mailsift.operators.splits import long_features
 
+def pearson(a, b):
+    """Pearson r over rows where both are present; null (not an error) when either is constant."""
+    a, b = F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b
+    a, b = a.cast("double"), b.cast("double")
+    both = a.isNotNull() & b.isNotNull()
+    return F.try_divide(
+        F.covar_pop(a, b), F.stddev_pop(F.when(both, a)) * F.stddev_pop(F.when(both, b))
+    )
+
+
 _MOMENTS = "feature string, n1 bigint, n0 bigint, m1 double, m0 double, v1 double, v0 double"
 
 
@@ -248,7 +258,7 @@ def correlation_pairs(df: DataFrame, features: list[str], threshold: float = 0.7
     """Pearson r of every feature pair (a < b by name) in one pass; null when either is constant."""
     names = sorted(features)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
-    row = df.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]).first()
+    row = df.agg(*[pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]).first()
     out = []
     for i, (a, b) in enumerate(pairs):
         r = row[f"c{i}"]
@@ -259,7 +269,7 @@ def correlation_pairs(df: DataFrame, features: list[str], threshold: float = 0.7
 
 def label_correlation(df: DataFrame, features: list[str]) -> DataFrame:
     """Point-biserial r of each feature with the label, ranked by |r| (nulls last)."""
-    row = df.agg(*[F.corr(F.col(f).cast("double"), F.col("label").cast("double")).alias(f"c{i}") for i, f in enumerate(features)]).first()
+    row = df.agg(*[pearson(f, "label").alias(f"c{i}") for i, f in enumerate(features)]).first()
     vals = []
     for i, f in enumerate(features):
         r = row[f"c{i}"]
@@ -340,7 +350,7 @@ def complementary_pairs(df: DataFrame, features: list[str], limit: float = 0.5)
     flags = spam.select(*[(F.col(f) > F.lit(float(med[f]) if med[f] is not None else 0.0)).cast("double").alias(f) for f in features])
     names = sorted(features)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
-    row = flags.agg(*[F.corr(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]).first()
+    row = flags.agg(*[pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]).first()
     out = []
     for i, (a, b) in enumerate(pairs):
         r = row[f"c{i}"]
@@ -363,7 +373,7 @@ def shortcut_audit(meta: DataFrame) -> DataFrame:
         F.avg(((L < 1500).cast("int") == lab).cast("double")).alias("rule_length"),
         F.avg(((W < 200).cast("int") == lab).cast("double")).alias("rule_words"),
         F.avg((((L < 1500) | (W < 200)).cast("int") == lab).cast("double")).alias("rule_either"),
-        F.corr(L, lab.cast("double")).alias("corr"),
+        pearson(L, lab).alias("corr"),
         F.avg(F.when(lab == 1, (L < med).cast("double"))).alias("below1"),
         F.avg(F.when(lab == 0, (L > med).cast("double"))).alias("above0"),
         F.avg(F.when(lab == 1, (L > med).cast("double"))).alias("above1"),

@@ -108,7 +108,9 @@ def start_sender_history(
         if first_new is None:
             return
         feats = pit_sender_history(hist).join(hist.select("email_id", "utc_date"), "email_id")
-        after = F.struct("utc_date", "email_id") >= F.struct(F.lit(first_new["utc_date"]), F.lit(first_new["email_id"]))
+        after = F.struct("utc_date", "email_id") >= F.struct(
+            F.lit(first_new["utc_date"]).cast("timestamp_ntz").alias("utc_date"), F.lit(first_new["email_id"]).alias("email_id")
+        )
         touched = new.select("sender").distinct()
         changed = feats.filter(after).join(touched, "sender", "left_semi").unionByName(
             feats.filter(after & (F.col("is_first_message") == 1))
