@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.addresses import normalize_receiver, normalize_sender
 from mailsift.functions.dates import to_utc, with_parsed_date
 from mailsift.operators.ordering import running_totals
+from mailsift.session import work_dir
 from mailsift.sources.tables import MAIL_RAW_SCHEMA, read_table, require_columns
 
 MESSAGE_COLUMNS = [
@@ -118,9 +119,27 @@ def clean_mail(raw: DataFrame, corpus_prefix: bool = False, receiver_offsets: Da
     return CleanedMail(messages, rejects)
 
 
-def load_messages(spark: SparkSession, root: str) -> DataFrame:
-    """M built from ``{root}/mail_raw.parquet``."""
-    return clean_mail(read_table(spark, root, "mail_raw")).messages
+# Staged M per (application, input folder): cleaned once, then read as Parquet.
+_STAGED: dict[tuple[str, str], str] = {}
+
+
+def load_messages(spark: SparkSession, root: str, staged: bool = True) -> DataFrame:
+    """M built from ``{root}/mail_raw.parquet``.
+
+    With ``staged`` (the default) the cleaned table is written once per Spark
+    application as Parquet below the shared checkpoint folder and every later
+    job reads it back, so date parsing and receiver numbering run once and
+    downstream scans keep column pruning and filter pushdown.
+    """
+    if not staged:
+        return clean_mail(read_table(spark, root, "mail_raw")).messages
+    key = (spark.sparkContext.applicationId, root)
+    path = _STAGED.get(key)
+    if path is None:
+        path = f"{work_dir(spark, 'messages')}/messages"
+        clean_mail(read_table(spark, root, "mail_raw")).messages.write.parquet(path)
+        _STAGED[key] = path
+    return spark.read.parquet(path)
 
 
 def parse_dates(raw: DataFrame) -> DataFrame:
