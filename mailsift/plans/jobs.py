@@ -296,6 +296,49 @@ def sender_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return profiles.sender_lifecycle(_seq(spark, root))
 
 
+def sender_split(spark: SparkSession, root: str) -> DataFrame:
+    """Senders split 70/30 within each sender class; every message follows its sender."""
+    from mailsift.operators import profiles
+
+    m = messages(spark, root)
+    return splits.sender_split(m, profiles.sender_summary(m))
+
+
+def sender_profile_job(spark: SparkSession, root: str, top: int = 12) -> DataFrame:
+    """Whole profiling job: wide sender profile, feature scoring, selected columns joined to messages.
+
+    The profile tables are joined on ``sender`` into one row per sender, each
+    numeric profile column is scored spammer against non-spammer by the
+    weighted separation score, the ``top`` best are kept, and those columns
+    are joined back to every message and written as Parquet; the written
+    table is returned.
+    """
+    from mailsift.operators import profiles, stats
+
+    m = messages(spark, root)
+    profile = profiles.sender_profile(m, calendar.calendar_features(m))
+    base = work_dir(spark, "sender-profile")
+    profile.write.parquet(f"{base}/profile")
+    profile = spark.read.parquet(f"{base}/profile")
+    skip = {"sender", "is_spammer", "spam_count", "spam_rate"}
+    numeric = [
+        f.name
+        for f in profile.schema.fields
+        if f.name not in skip and f.dataType.typeName() in ("integer", "long", "double", "float", "short", "boolean")
+    ]
+    # The scoring operators key rows by email_id; here each row is one sender.
+    scored_input = profile.select(
+        F.col("sender").alias("email_id"),
+        *[F.col(c).cast("double").alias(c) for c in numeric],
+        F.col("is_spammer").cast("int").alias("label"),
+    )
+    scores = stats.select_discriminative(scored_input, numeric, groups={c: [c] for c in numeric})
+    chosen = [r["feature"] for r in scores.orderBy(F.col("score").desc(), "feature").limit(top).collect()]
+    out = m.select("email_id", "sender").join(profile.select("sender", *chosen), "sender", "left")
+    out.write.parquet(f"{base}/selected")
+    return spark.read.parquet(f"{base}/selected")
+
+
 # --- graph ----------------------------------------------------------------------
 
 
