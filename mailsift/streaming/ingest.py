@@ -10,11 +10,11 @@ kept.
 * :func:`start_mail_ingest` cleans raw records into the message table and a
   quarantine. Null receivers are numbered per archive across batches with a
   small per-batch counter table; records must arrive in locator order.
-* :func:`start_sender_history` keeps a history table of arrived messages and,
-  per batch, emits the point-in-time sender features of every message whose
-  value may have changed (the batch's senders from the earliest new message
-  on, and first messages after it, whose cold-start prior moves). The current
-  value of a message is its latest emitted row.
+* :func:`start_sender_history` keeps a history table of arrived messages and
+  a per-sender state snapshot per batch, and emits the point-in-time sender
+  features of every message from the batch's earliest new message on (late
+  records move later messages' values). The current value of a message is its
+  latest emitted row.
 * :func:`start_edge_counts` maintains sender-receiver counts in the stream's
   state store and upserts changed edges as a change log; the current edge
   table is the latest row per edge.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailsift.operators.history import pit_sender_history
+from mailsift.operators.ordering import MESSAGE_ORDER, running_totals
 from mailsift.sources import mail
 from mailsift.sources.tables import MAIL_RAW_SCHEMA
 
@@ -92,30 +92,84 @@ def ingested_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/messages").drop("batch_id")
 
 
+def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows of the newest partition of ``path`` written by an earlier batch, or None."""
+    table = _read_if_present(spark, path)
+    if table is None:
+        return None
+    prev = table.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if prev is None:
+        return None
+    return table.filter(F.col("batch_id") == prev).drop("batch_id")
+
+
 def start_sender_history(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, schema, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Emit point-in-time sender history for arriving messages into ``{table_dir}/features``."""
+    """Emit point-in-time sender history for arriving messages into ``{table_dir}/features``.
+
+    Per-sender state (messages and spam so far) is kept as one snapshot per
+    batch in ``{table_dir}/state``. For a batch whose earliest message is at
+    order key T, the totals strictly before T are the previous snapshot minus
+    the stored messages at or after T (normally none, or a few late ones), so
+    a batch costs a pass over the sender state and the rows from T on, never
+    a pass over the whole history.
+    """
     history_path = f"{table_dir}/history"
     features_path = f"{table_dir}/features"
+    state_path = f"{table_dir}/state"
+    key = F.struct("utc_date", "email_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        new = batch.select(*MESSAGE_STREAM_COLUMNS)
-        _write_batch(new, history_path, batch_id)
-        hist = s.read.parquet(history_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        first_new = new.agg(F.min(F.struct("utc_date", "email_id")).alias("t")).first()["t"]
-        if first_new is None:
-            return
-        feats = pit_sender_history(hist).join(hist.select("email_id", "utc_date"), "email_id")
-        after = F.struct("utc_date", "email_id") >= F.struct(
-            F.lit(first_new["utc_date"]).cast("timestamp_ntz").alias("utc_date"), F.lit(first_new["email_id"]).alias("email_id")
+        _write_batch(batch.select(*MESSAGE_STREAM_COLUMNS), history_path, batch_id)
+        history = s.read.parquet(history_path)
+        new = history.filter(F.col("batch_id") == batch_id).drop("batch_id")
+        state = _latest_before(s, state_path, batch_id)
+        if state is None:
+            state = s.createDataFrame([], "sender string, n bigint, spam bigint")
+        added = new.groupBy("sender").agg(F.count(F.lit(1)).alias("dn"), F.sum("label").cast("long").alias("ds"))
+        next_state = state.join(added, "sender", "full").select(
+            "sender",
+            (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("dn"), F.lit(0))).cast("long").alias("n"),
+            (F.coalesce(F.col("spam"), F.lit(0)) + F.coalesce(F.col("ds"), F.lit(0))).cast("long").alias("spam"),
         )
-        touched = new.select("sender").distinct()
-        changed = feats.filter(after).join(touched, "sender", "left_semi").unionByName(
-            feats.filter(after & (F.col("is_first_message") == 1))
-        ).distinct()
-        _write_batch(changed.drop("utc_date"), features_path, batch_id)
+        first_new = new.agg(F.min(key).alias("t")).first()["t"]
+        if first_new is not None:
+            t = F.struct(
+                F.lit(first_new["utc_date"]).cast("timestamp_ntz").alias("utc_date"), F.lit(first_new["email_id"]).alias("email_id")
+            )
+            old_after = history.filter((F.col("batch_id") < batch_id) & (key >= t)).drop("batch_id")
+            moved = old_after.groupBy("sender").agg(F.count(F.lit(1)).alias("mn"), F.sum("label").cast("long").alias("ms"))
+            before = state.join(moved, "sender", "left").select(
+                "sender",
+                (F.col("n") - F.coalesce(F.col("mn"), F.lit(0))).alias("bn"),
+                (F.col("spam") - F.coalesce(F.col("ms"), F.lit(0))).alias("bs"),
+            )
+            totals = before.agg(F.sum("bn").alias("gn"), F.sum("bs").alias("gs")).first()
+            gn, gs = int(totals["gn"] or 0), int(totals["gs"] or 0)
+            rows = old_after.unionByName(new).select("email_id", "sender", "utc_date", "label")
+            ranked = running_totals(
+                rows, [], MESSAGE_ORDER, sums={"_gn": F.lit(1).cast("long"), "_gs": F.col("label").cast("long")}
+            )
+            ranked = running_totals(
+                ranked, ["sender"], MESSAGE_ORDER, sums={"_pn": F.lit(1).cast("long"), "_ps": F.col("label").cast("long")}
+            )
+            out = ranked.join(before, "sender", "left")
+            n_prior = F.col("_gn") + F.lit(gn)
+            prior = F.when(n_prior > 0, (F.col("_gs") + F.lit(gs)) / n_prior).otherwise(F.lit(0.0))
+            count = F.col("_pn") + F.coalesce(F.col("bn"), F.lit(0))
+            spam = F.col("_ps") + F.coalesce(F.col("bs"), F.lit(0))
+            feats = out.select(
+                "email_id",
+                "sender",
+                count.cast("long").alias("prior_count"),
+                spam.cast("long").alias("prior_spam_count"),
+                F.when(count > 0, spam / count).otherwise(prior).cast("double").alias("prior_spam_rate"),
+                (count == 0).cast("int").alias("is_first_message"),
+            )
+            _write_batch(feats, features_path, batch_id)
+        _write_batch(next_state, state_path, batch_id)
 
     return (
         _stream(spark, source_dir, schema, files_per_batch)
