@@ -8,11 +8,13 @@ inside whole-stage code generation with no shuffle of tokens.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.addresses import sender_domain
 from mailsift.functions.dates import bind
+from mailsift.functions.repeats import immediate_repeat_flags
 
 # Largest resource table folded into a plan as a literal.
 MAX_LITERAL_ROWS = 50_000
@@ -115,12 +117,21 @@ def text_style_features(m: DataFrame, fields=("subject", "body")) -> DataFrame:
     return m.select(*cols)
 
 
-def spam_pattern_signals(m: DataFrame, text: str = "full_text", max_repeat: int = 64) -> DataFrame:
+def _repeat_flag(col: Column) -> Column:
+    """Arrow-batched 0/1 immediate-repeat flag of a string column."""
+    def flags(texts: pd.Series) -> pd.Series:
+        return immediate_repeat_flags(texts)
+
+    return F.pandas_udf(flags, "int")(col)
+
+
+def spam_pattern_signals(m: DataFrame, text: str = "full_text") -> DataFrame:
     """Regex signals of spam style in the raw text.
 
-    The repeated-substring test looks for a run of 10 to ``max_repeat``
-    characters followed immediately by itself; the bound keeps the regular
-    expression linear in the text length.
+    The repeated-substring flag (a unit of 10 or more characters, without a
+    line break, followed immediately by itself) has no bound on the unit
+    length; it runs as a vectorised helper on Arrow batches because a
+    back-referencing regular expression backtracks badly on long texts.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     length = F.length(t)
@@ -146,7 +157,7 @@ def spam_pattern_signals(m: DataFrame, text: str = "full_text", max_repeat: int
         (count_of(t, "\n") / (length + 1)).alias("line_break_ratio"),
         t.rlike("<[^>]+>").cast("int").alias("has_html"),
         count_of(t, "<[^>]+>").alias("html_tag_count"),
-        t.rlike(f"(.{{10,{int(max_repeat)}}})\\1").cast("int").alias("has_repetition"),
+        _repeat_flag(t).alias("has_repetition"),
     )
 
 
