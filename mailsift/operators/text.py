@@ -252,14 +252,31 @@ def stem_word(w: Column, rules: list[tuple[str, str, int]]) -> Column:
     return w if expr is None else expr.otherwise(w)
 
 
+def _lemmas_by_join(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Lemma lookup for dictionaries too large to inline: explode with positions, join, regroup in order."""
+    exploded = tokens.select("email_id", F.posexplode("_t").alias("pos", "token"))
+    looked = exploded.join(lemmas.select("token", "lemma"), "token", "left").select(
+        "email_id", "pos", F.coalesce(F.col("lemma"), F.col("token")).alias("lemma")
+    )
+    grouped = looked.groupBy("email_id").agg(F.array_sort(F.collect_list(F.struct("pos", "lemma"))).alias("_l"))
+    out = tokens.select("email_id").join(grouped, "email_id", "left")
+    return out.select(
+        "email_id",
+        F.coalesce(F.transform("_l", lambda x: x["lemma"]), F.array().cast("array<string>")).alias("lemmas"),
+    )
+
+
 def lemmatize_and_stem(m: DataFrame, stop_words: DataFrame, lemmas: DataFrame, suffix_rules: DataFrame) -> DataFrame:
     """Clean tokens mapped to their lemma (unknown tokens unchanged), then stemmed by rule."""
     words = _resource_values(stop_words, "word")
     rules = _resource_values(suffix_rules, "suffix", "replacement", "min_stem")
-    lm = lemma_map(lemmas)
     toks = clean_tokens(F.col("full_text"), words)
-    lem = F.transform(toks, lambda x: F.coalesce(F.element_at(lm, x), x))
-    staged = m.select("email_id", lem.alias("lemmas"))
+    if lemmas.count() <= MAX_LITERAL_ROWS:
+        lm = lemma_map(lemmas)
+        lem = F.transform(toks, lambda x: F.coalesce(F.element_at(lm, x), x))
+        staged = m.select("email_id", lem.alias("lemmas"))
+    else:
+        staged = _lemmas_by_join(m.select("email_id", toks.alias("_t")), lemmas)
     return staged.select("email_id", "lemmas", F.transform("lemmas", lambda w: stem_word(w, rules)).alias("stems"))
 
 
