@@ -194,6 +194,16 @@ def _scalar(df: DataFrame, expr) -> float:
     return float(v) if v is not None else 0.0
 
 
+def _with_group_total(df: DataFrame, keys: list[str], value, name: str) -> DataFrame:
+    """Attach the per-group sum of ``value`` as ``name``.
+
+    The totals table has one row per group (graph or snapshot), so it is
+    broadcast; a window over the group key would put every node on one task.
+    """
+    totals = df.groupBy(*keys).agg(F.sum(value).alias(name))
+    return df.join(F.broadcast(totals), keys)
+
+
 def _settle(df: DataFrame, rnd: int) -> DataFrame:
     """Materialise one round and cut its lineage, so plans stay small and rounds survive executor loss."""
     return cut_lineage(df)
@@ -261,8 +271,8 @@ def eigenvector_centrality(e: DataFrame, max_iter: int = 100, tol: float = 1e-6,
         raw = x.join(contrib, keys + ["node"], "left").select(
             *keys, "node", "_n", F.col("x").alias("_old"), (F.col("x") + F.coalesce(F.col("_c"), F.lit(0.0))).alias("_y")
         )
-        w = Window.partitionBy(*keys)
-        norm = F.sqrt(F.sum(F.col("_y") * F.col("_y")).over(w))
+        raw = _with_group_total(raw, keys, F.col("_y") * F.col("_y"), "_ss")
+        norm = F.sqrt(F.col("_ss"))
         new = raw.select(*keys, "node", "_n", "_old", F.when(norm > 0, F.col("_y") / norm).otherwise(F.col("_y")).alias("x"))
         new = _settle(new, rnd)
         err = new.groupBy(*keys).agg((F.sum(F.abs(F.col("x") - F.col("_old"))) / F.first("_n")).alias("_e"))
@@ -283,14 +293,13 @@ def hits_hubs(e: DataFrame, max_iter: int = 100, tol: float = 1e-8, keys=()) ->
     sizes = nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     edges = e.select(*keys, "sender", "receiver", F.col("weight").cast("double").alias("w")).cache()
     h = cut_lineage(nodes.join(sizes, keys).select(*keys, "node", (1.0 / F.col("_n")).alias("h")))
-    w = Window.partitionBy(*keys)
     for rnd in range(1, max_iter + 1):
         auth = (
             edges.join(h.select(*keys, F.col("node").alias("sender"), "h"), keys + ["sender"])
             .groupBy(*keys, F.col("receiver").alias("node"))
             .agg(F.sum(F.col("w") * F.col("h")).alias("a"))
         )
-        auth = auth.withColumn("a", F.col("a") / F.sum("a").over(w))
+        auth = _with_group_total(auth, keys, F.col("a"), "_at").select(*keys, "node", (F.col("a") / F.col("_at")).alias("a"))
         hub = (
             edges.join(auth.select(*keys, F.col("node").alias("receiver"), "a"), keys + ["receiver"])
             .groupBy(*keys, F.col("sender").alias("node"))
@@ -299,7 +308,9 @@ def hits_hubs(e: DataFrame, max_iter: int = 100, tol: float = 1e-8, keys=()) ->
         new = h.join(hub, keys + ["node"], "left").select(
             *keys, "node", F.col("h").alias("_old"), F.coalesce(F.col("_hn"), F.lit(0.0)).alias("_hn")
         )
-        new = new.withColumn("h", F.col("_hn") / F.sum("_hn").over(w)).drop("_hn")
+        new = _with_group_total(new, keys, F.col("_hn"), "_ht").select(
+            *keys, "node", "_old", (F.col("_hn") / F.col("_ht")).alias("h")
+        )
         new = _settle(new, rnd)
         worst = _scalar(new.groupBy(*keys).agg(F.sum(F.abs(F.col("h") - F.col("_old"))).alias("_e")), F.max("_e"))
         h = new.drop("_old")

@@ -144,3 +144,44 @@ def test_build_edges_counts(small_messages):
     assert got[("hot@a.example", "x@b.example")] == (2, 1, 1)
     assert got[("hot@a.example", "hot@a.example")] == (1, 1, 0)
     assert sum(v[0] for v in got.values()) == small_messages.count()
+
+
+def _matrix(weighted: bool):
+    nodes = _nodes()
+    idx = {n: i for i, n in enumerate(nodes)}
+    a = np.zeros((len(nodes), len(nodes)))
+    for s, r, wt in EDGES:
+        a[idx[s], idx[r]] = wt if weighted else 1.0
+    return nodes, idx, a
+
+
+def test_eigenvector_matches_power_iteration(edges):
+    nodes, idx, a = _matrix(weighted=False)
+    x = np.full(len(nodes), 1.0 / len(nodes))
+    for _ in range(1000):
+        y = x + a.T @ x
+        new = y / np.linalg.norm(y)
+        if np.abs(new - x).sum() / len(nodes) < 1e-12:
+            x = new
+            break
+        x = new
+    got = {r["node"]: r["eigenvector"] for r in graph.eigenvector_centrality(edges, max_iter=1000, tol=1e-9).collect()}
+    for node in nodes:
+        assert math.isclose(got[node], x[idx[node]], abs_tol=1e-5)
+
+
+def test_hits_hubs_match_power_iteration(edges):
+    nodes, idx, w = _matrix(weighted=True)
+    h = np.full(len(nodes), 1.0 / len(nodes))
+    for _ in range(1000):
+        auth = w.T @ h
+        auth = auth / auth.sum()
+        hub = w @ auth
+        hub = hub / hub.sum()
+        done = np.abs(hub - h).sum() < 1e-12
+        h = hub
+        if done:
+            break
+    got = {r["node"]: r["hub"] for r in graph.hits_hubs(edges, max_iter=1000, tol=1e-9).collect()}
+    for node in nodes:
+        assert math.isclose(got[node], h[idx[node]], abs_tol=1e-5)
