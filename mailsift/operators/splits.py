@@ -145,3 +145,22 @@ __all__ = [
     "wide_scaled",
     "encode_category",
 ]
+
+
+def sanitize_numeric(df: DataFrame, cols: list[str], defaults: dict[str, float] | None = None) -> DataFrame:
+    """Null, NaN and infinite values become 0, or the column's default (e.g. hour 12, weekday 2)."""
+    defaults = defaults or {}
+    out = df
+    for c in cols:
+        x = F.col(c).cast("double")
+        bad = x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+        out = out.withColumn(c, F.when(bad, F.lit(float(defaults.get(c, 0.0)))).otherwise(x))
+    return out
+
+
+def row_feature_sum(df: DataFrame, cols: list[str], name: str = "feature_sum") -> DataFrame:
+    """Row-wise sum of numeric columns, skipping nulls (0 when all are null)."""
+    total = F.lit(0.0)
+    for c in cols:
+        total = total + F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    return df.withColumn(name, total)

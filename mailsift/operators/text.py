@@ -425,3 +425,19 @@ def top_domains(m: DataFrame, k: int = 10, min_url_count: int = 2) -> DataFrame:
     counts = counts.filter((F.col("source") == "sender") | (F.col("count") >= min_url_count))
     top = top_by_group(counts, ["source", "label"], "domain", k)
     return top.select("source", "label", F.col("rank").cast("int"), "domain", F.col("count").cast("long"))
+
+
+def numeric_tokens(train: DataFrame, df: DataFrame, cols: list[str], text_col: str = "text") -> DataFrame:
+    """Append ``NUM{j}_{int(100 z)}`` tokens to ``text_col``, z standardised with train statistics.
+
+    Train means and population standard deviations come from one aggregate;
+    a constant column gives z = 0. The truncating cast keeps the sign, so
+    -0.5 standard deviations becomes ``NUM0_-50``.
+    """
+    st = train.agg(*[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)], *[F.stddev_pop(c).alias(f"s{j}") for j, c in enumerate(cols)]).first()
+    tokens = []
+    for j, c in enumerate(cols):
+        mu, sd = st[f"m{j}"] or 0.0, st[f"s{j}"] or 0.0
+        z = (F.coalesce(F.col(c).cast("double"), F.lit(mu)) - mu) / sd if sd else F.lit(0.0)
+        tokens.append(F.concat(F.lit(f"NUM{j}_"), (z * 100).cast("long").cast("string")))
+    return df.withColumn(text_col, F.concat_ws(" ", F.col(text_col), *tokens))

@@ -298,17 +298,11 @@ def preprocessing_ablation(spark, root):
         f1 = _nb_f1(df)
         rows.append((name, f1, None if prev is None else f1 - prev))
         prev = f1
-    stats = meta.join(split.filter(F.col("split") == "train"), "email_id").agg(
-        *[F.avg(c).alias(f"{c}_m") for c in FEATURES], *[F.stddev_pop(c).alias(f"{c}_s") for c in FEATURES]
-    ).first()
-    tokens = []
-    for j, c in enumerate(FEATURES):
-        mu, sd = stats[f"{c}_m"] or 0.0, stats[f"{c}_s"] or 0.0
-        z = (F.col(c) - mu) / sd if sd else F.lit(0.0)
-        tokens.append(F.concat(F.lit(f"NUM{j}_"), (z * 100).cast("long").cast("string")))
-    df = base.join(meta, "email_id").select(
-        "email_id", "label", "split", F.concat_ws(" ", F.array_join(F.col("stems"), " "), *tokens).alias("text")
+    stemmed = base.join(meta, "email_id").select(
+        "email_id", "label", "split", *FEATURES, F.array_join(F.col("stems"), " ").alias("text")
     )
+    train_meta = meta.join(split.filter(F.col("split") == "train"), "email_id")
+    df = text.numeric_tokens(train_meta, stemmed, FEATURES).select("email_id", "label", "split", "text")
     f1 = _nb_f1(df)
     rows.append(("numeric_tokens", f1, f1 - prev))
     return spark.createDataFrame(rows, "treatment string, f1 double, f1_change double")

@@ -119,6 +119,21 @@ def clean_mail(raw: DataFrame, corpus_prefix: bool = False, receiver_offsets: Da
     return CleanedMail(messages, rejects)
 
 
+def union_corpora(corpora: dict[str, DataFrame]) -> DataFrame:
+    """Bag union of separately exported archives by column name, tagging each row's ``corpus``.
+
+    Columns missing from an archive are null; the result can be passed to
+    :func:`clean_mail` once it carries every raw column.
+    """
+    if not corpora:
+        raise ValueError("no corpora given")
+    tagged = [df.withColumn("corpus", F.lit(name)) for name, df in corpora.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 # Staged M per (application, input folder): cleaned once, then read as Parquet.
 _STAGED: dict[tuple[str, str], str] = {}
 

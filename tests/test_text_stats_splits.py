@@ -99,3 +99,33 @@ def test_lemma_join_path_equals_literal_path(spark, monkeypatch):
     joined = {r["email_id"]: (r["lemmas"], r["stems"]) for r in text.lemmatize_and_stem(m, stops, lemmas, rules).collect()}
     assert literal == joined
     assert literal[0][0] == ["offer", "keep", "run", "mouse", "run"]
+
+
+def test_numeric_tokens_use_train_statistics(spark):
+    train = spark.createDataFrame([(1.0,), (3.0,)], "x double")
+    df = spark.createDataFrame([(0, "hi", 2.5), (1, "yo", None), (2, "", 0.0)], "email_id long, text string, x double")
+    got = {r["email_id"]: r["text"] for r in text.numeric_tokens(train, df, ["x"]).collect()}
+    assert got == {0: "hi NUM0_50", 1: "yo NUM0_0", 2: " NUM0_-200"}
+
+
+def test_sanitize_numeric_and_row_sum(spark):
+    df = spark.createDataFrame(
+        [(1, float("nan"), 3.0), (2, None, float("inf")), (3, 2.0, None)], "email_id long, hour double, f double"
+    )
+    clean = splits.sanitize_numeric(df, ["hour", "f"], {"hour": 12.0})
+    got = {r["email_id"]: (r["hour"], r["f"]) for r in clean.collect()}
+    assert got == {1: (12.0, 3.0), 2: (12.0, 0.0), 3: (2.0, 0.0)}
+    sums = {r["email_id"]: r["feature_sum"] for r in splits.row_feature_sum(df.drop("hour"), ["f"]).collect()}
+    assert sums[3] == 0.0 and sums[1] == 3.0
+
+
+def test_union_corpora_aligns_by_name(spark):
+    from mailsift.sources.mail import union_corpora
+
+    a = spark.createDataFrame([("s@a.example", "hi")], "sender string, subject string")
+    b = spark.createDataFrame([("body", "t@b.example")], "body string, sender string")
+    rows = sorted(union_corpora({"a": a, "b": b}).collect(), key=lambda r: r["corpus"])
+    assert [(r["corpus"], r["sender"], r["subject"], r["body"]) for r in rows] == [
+        ("a", "s@a.example", "hi", None),
+        ("b", "t@b.example", None, "body"),
+    ]
