@@ -55,6 +55,26 @@ def _window_distances(codes: np.ndarray, usable: np.ndarray, width: int) -> np.n
     return np.unique(np.concatenate(found))
 
 
+def _short_repeat(codes: np.ndarray, usable: np.ndarray, lo: int, hi: int) -> bool:
+    """Any repeat with unit length in [lo, hi], all lengths in one 2-D comparison.
+
+    The text is padded with ``hi`` distinct values that match nothing, so every
+    position compares against a shifted copy; a column's longest run of
+    matches is the distance to its last mismatch.
+    """
+    if hi < lo:
+        return False
+    n = codes.size
+    pad = np.uint32(0xFFFFFFFF) - np.arange(hi, dtype=np.uint32)
+    padded = np.concatenate((codes, pad))
+    ahead = sliding_window_view(padded, hi + 1)[:n, lo:]
+    match = (ahead == codes[:, None]) & usable[:, None]
+    rows = np.arange(n)[:, None]
+    last_miss = np.maximum.accumulate(np.where(match, -1, rows), axis=0)
+    longest = (rows - last_miss).max(axis=0)
+    return bool(np.any(longest >= np.arange(lo, hi + 1)))
+
+
 def has_immediate_repeat(text: str | None, min_unit: int = 10, direct: int = 64) -> bool:
     if not text or len(text) < 2 * min_unit:
         return False
@@ -65,9 +85,8 @@ def has_immediate_repeat(text: str | None, min_unit: int = 10, direct: int = 64)
     hashes, _ = _window_hashes(codes, usable, min_unit)
     if np.unique(hashes).size == hashes.size:
         return False
-    for p in range(min_unit, min(direct, half) + 1):
-        if _repeat_at(codes, usable, p):
-            return True
+    if _short_repeat(codes, usable, min_unit, min(direct, half)):
+        return True
     if half <= direct:
         return False
     for p in _window_distances(codes, usable, direct + 1):
