@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.addresses import sender_domain
 from mailsift.functions.dates import bind
 from mailsift.functions.repeats import immediate_repeat_flags
+from mailsift.session import cut_lineage
 
 # Largest resource table folded into a plan as a literal.
 MAX_LITERAL_ROWS = 50_000
@@ -351,23 +352,23 @@ def term_counts(df: DataFrame, text: str = "full_text", ngrams=(1, 2)) -> DataFr
     )
 
 
-def fit_tfidf(train: DataFrame, text: str = "full_text", max_features: int = 5000, ngrams=(1, 2)) -> DataFrame:
-    """Vocabulary of the ``max_features`` commonest terms (ties by term) with smooth idf."""
-    tf = term_counts(train, text, ngrams)
-    n = train.count()
+def vocabulary_from_counts(tf: DataFrame, n_docs: int, max_features: int = 5000) -> DataFrame:
+    """The ``max_features`` commonest terms (ties by term) with smooth idf and a 0-based index."""
     vocab = (
         tf.groupBy("term")
         .agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
         .orderBy(F.col("total").desc(), F.col("term").asc())
         .limit(max_features)
     )
-    idf = F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0
+    idf = F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0
     return vocab.select("term", idf.alias("idf"), F.row_number().over(Window.orderBy("term")).alias("index") - 1)
 
 
-def transform_tfidf(df: DataFrame, vocab: DataFrame, text: str = "full_text", ngrams=(1, 2), sublinear: bool = False) -> DataFrame:
-    """Long ``(email_id, term, weight)``: tf * idf over the vocabulary, each row scaled to unit length."""
-    tf = term_counts(df, text, ngrams)
+def weights_from_counts(tf: DataFrame, vocab: DataFrame, sublinear: bool = False) -> DataFrame:
+    """Long ``(email_id, term, weight)``: tf * idf over the vocabulary, each message scaled to unit length.
+
+    The vocabulary is capped by ``max_features``, so broadcasting it is bounded.
+    """
     if sublinear:
         tf = tf.withColumn("tf", 1.0 + F.log(F.col("tf")))
     w = tf.join(F.broadcast(vocab.select("term", "idf")), "term").withColumn("weight", F.col("tf") * F.col("idf"))
@@ -375,10 +376,25 @@ def transform_tfidf(df: DataFrame, vocab: DataFrame, text: str = "full_text", ng
     return w.select("email_id", "term", (F.col("weight") / norm).alias("weight"))
 
 
+def fit_tfidf(train: DataFrame, text: str = "full_text", max_features: int = 5000, ngrams=(1, 2)) -> DataFrame:
+    """Vocabulary of the ``max_features`` commonest terms (ties by term) with smooth idf."""
+    return vocabulary_from_counts(term_counts(train, text, ngrams), train.count(), max_features)
+
+
+def transform_tfidf(df: DataFrame, vocab: DataFrame, text: str = "full_text", ngrams=(1, 2), sublinear: bool = False) -> DataFrame:
+    """Long ``(email_id, term, weight)``: tf * idf over the vocabulary, each row scaled to unit length."""
+    return weights_from_counts(term_counts(df, text, ngrams), vocab, sublinear)
+
+
 def tfidf_features(m: DataFrame, max_features: int = 5000) -> DataFrame:
-    """TF-IDF of word 1- and 2-grams over the whole table's capped vocabulary."""
-    vocab = fit_tfidf(m, max_features=max_features)
-    return transform_tfidf(m, vocab)
+    """TF-IDF of word 1- and 2-grams over the whole table's capped vocabulary.
+
+    Term counts are computed once and checkpointed, then shared by the
+    vocabulary and the weights.
+    """
+    tf = cut_lineage(term_counts(m))
+    n_docs = m.count()
+    return weights_from_counts(tf, vocabulary_from_counts(tf, n_docs, max_features))
 
 
 def prepare_sequence_inputs(m: DataFrame, split: DataFrame, max_chars: int = 1000) -> DataFrame:

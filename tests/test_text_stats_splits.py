@@ -129,3 +129,13 @@ def test_union_corpora_aligns_by_name(spark):
         ("a", "s@a.example", "hi", None),
         ("b", "t@b.example", None, "body"),
     ]
+
+
+def test_tfidf_rows_have_unit_length_and_capped_vocabulary(spark):
+    m = _msgs(spark, ["free money now", "money money later", "meeting at noon", None, "free free free offer"])
+    out = text.tfidf_features(m, max_features=4)
+    assert out.select("term").distinct().count() <= 4
+    norms = out.groupBy("email_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("n")).collect()
+    assert norms and all(math.isclose(r["n"], 1.0, rel_tol=1e-9) for r in norms)
+    idf = {r["term"]: r["idf"] for r in text.vocabulary_from_counts(text.term_counts(m), 5, 4).collect()}
+    assert math.isclose(idf["free"], math.log(6 / 3) + 1)
