@@ -205,7 +205,12 @@ def _with_group_total(df: DataFrame, keys: list[str], value, name: str) -> DataF
 
 
 def _settle(df: DataFrame, rnd: int) -> DataFrame:
-    """Materialise one round and cut its lineage, so plans stay small and rounds survive executor loss."""
+    """Materialise one round and cut its lineage, so plans stay small and rounds survive executor loss.
+
+    Each round reads the previous one more than once (contributions and the
+    dangling or normalising totals), so a plan that is not cut every round
+    doubles in size per round; persisting alone does not cut it.
+    """
     return cut_lineage(df)
 
 
