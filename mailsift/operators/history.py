@@ -81,7 +81,7 @@ def pit_sender_gaps(m: DataFrame, first_gap: float = -1.0, include_first: bool =
     """Seconds since the sender's previous message, spread of gaps so far, days since the first.
 
     The first message's gap is ``first_gap``; with ``include_first`` it takes
-    part in the running sample standard deviation (the reference convention).
+    part in the running sample standard deviation (the default).
     """
     base = m.select("email_id", "sender", "utc_date", epoch_micros(F.col("utc_date")).alias("_us"))
     lagged = running_totals(base, ["sender"], MESSAGE_ORDER, lags={"_prev": F.col("_us")})

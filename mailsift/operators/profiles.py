@@ -395,7 +395,7 @@ def sender_frequency_profile(seq: DataFrame, cap: int = 10000, windows=(1, 5, 15
 
     The grid runs from the first message's minute for ``min(span, cap)`` slots,
     so each sender contributes at most ``cap`` rows; messages beyond it are
-    ignored (the reference behaviour). Single-message senders get the defaults.
+    ignored by design, which bounds the grid per sender. Single-message senders get the defaults.
     """
     bounds = seq.groupBy("sender").agg(
         F.first("n").alias("n"),
