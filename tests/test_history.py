@@ -83,3 +83,18 @@ def test_running_totals_do_not_depend_on_bucket_count(small_messages):
         out = running_totals(small_messages, ["sender"], ("utc_date", "email_id"), sums=sums, buckets=buckets)
         results.append(sorted((r["email_id"], r["n"], r["s"]) for r in out.collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_domain_reputation_ignores_later_rows_and_labels(small_messages):
+    before = {r["email_id"]: tuple(r) for r in history.pit_domain_reputation(small_messages).collect()}
+    later = small_messages.sparkSession.createDataFrame(
+        [(98, "new@a.example", "x@b.example", None, 1)], small_messages.schema
+    ).withColumn("utc_date", F.lit("2031-01-01 00:00:00").cast("timestamp_ntz"))
+    flipped = small_messages.withColumn(
+        "label", F.when(F.col("email_id") == 10, 1 - F.col("label")).otherwise(F.col("label"))
+    )
+    after = {r["email_id"]: tuple(r) for r in history.pit_domain_reputation(flipped.unionByName(later)).collect()}
+    for eid, row in before.items():
+        assert after[eid] == row
+    # message 4 has two earlier a.example messages (1 and 2), both spam
+    assert before[4][2] == 2
