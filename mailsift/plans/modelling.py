@@ -18,26 +18,32 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classification_metrics(spark, root):
+    """Per model and class precision, recall, F1, support and accuracy."""
     return evaluation.classification_metrics(_scores(spark, root))
 
 
 def roc_auc(spark, root):
+    """Exact area under the ROC curve per model."""
     return evaluation.roc_auc(_scores(spark, root))
 
 
 def confusion_matrix(spark, root):
+    """Two-by-two true against predicted counts per model."""
     return evaluation.confusion_matrix(_scores(spark, root))
 
 
 def model_leaderboard(spark, root):
+    """Models ranked by F1 with metrics, best flag and gain over the baseline."""
     return evaluation.model_leaderboard(_scores(spark, root))
 
 
 def model_agreement(spark, root):
+    """Share of equal predictions for every model pair, and diversity."""
     return evaluation.model_agreement(_scores(spark, root))
 
 
 def false_prediction_list(spark, root):
+    """Each model's false positives and false negatives with scores."""
     return evaluation.false_prediction_list(_scores(spark, root))
 
 
@@ -52,6 +58,7 @@ def labelled_meta(spark: SparkSession, root: str):
 
 
 def majority_baseline(spark, root):
+    """Metrics of predicting the most frequent training class."""
     _, train, test = labelled_meta(spark, root)
     pred = models.majority_baseline(train, test)
     m = evaluation.positive_metrics(models.as_scores(pred)).first()
@@ -63,6 +70,7 @@ def majority_baseline(spark, root):
 
 
 def train_classifiers(spark, root):
+    """Five classifiers trained on message features and scored on the test split."""
     _, train, test = labelled_meta(spark, root)
     pred, _ = models.train_classifiers(train, test, FEATURES)
     return pred.select("model", "email_id", "probability", "predicted")
@@ -82,6 +90,7 @@ def _text_frames(spark, root):
 
 
 def train_text_classifier(spark, root):
+    """Logistic regression on TF-IDF text, alone and with scaled numeric signals."""
     train, test = _text_frames(spark, root)
     parts = []
     for variant, numeric in (("text", None), ("text_numeric", FEATURES)):
@@ -91,11 +100,13 @@ def train_text_classifier(spark, root):
 
 
 def indicative_terms(spark, root):
+    """The terms with the highest and lowest text-classifier coefficients."""
     train, _ = _text_frames(spark, root)
     return models.indicative_terms(models.text_pipeline().fit(train))
 
 
 def cross_corpus_eval(spark, root):
+    """The fitted text classifier applied unchanged to the second corpus."""
     from mailsift.sources.sms import sms_labels
 
     train, test = _text_frames(spark, root)
@@ -117,6 +128,7 @@ def cross_corpus_eval(spark, root):
 
 
 def train_multinomial_nb(spark, root):
+    """Multinomial naive Bayes on training TF-IDF, applied to test messages."""
     m = messages(spark, root)
     split = splits.chronological_split(m)
     df = m.join(split, "email_id")
@@ -129,11 +141,13 @@ def train_multinomial_nb(spark, root):
 
 
 def tune_hyperparameters(spark, root):
+    """Random search with 3-fold cross-validation on positive-class F1 per model."""
     _, train, _ = labelled_meta(spark, root)
     return models.tune_hyperparameters(train, FEATURES)
 
 
 def stack_models(spark, root):
+    """Base models stacked under a logistic meta-model on held-out probabilities."""
     _, train, test = labelled_meta(spark, root)
     pred, coefs = models.stack_models(train, test, FEATURES)
     coefs.write.mode("errorifexists").parquet(f"{work_dir(spark, 'stacking')}/meta_coefficients")
@@ -154,12 +168,14 @@ def score_messages_batch(spark, root):
 
 
 def feature_importance(spark, root):
+    """Feature importance per model and family, with totals and top five."""
     _, train, test = labelled_meta(spark, root)
     _, fitted = models.train_classifiers(train, test, FEATURES, models=["logistic", "random_forest", "boosted_trees"])
     return models.feature_importance(fitted, FEATURES, read_table(spark, root, "feature_groups"))
 
 
 def single_feature_probe(spark, root, leak: float = 0.85):
+    """One-feature models that flag leaking features, and a refit without them."""
     _, train, test = labelled_meta(spark, root)
     rows = []
     for f in FEATURES:
@@ -198,6 +214,7 @@ def pit_feature_matrix(m: DataFrame) -> DataFrame:
 
 
 def assemble_features(spark, root):
+    """Chosen graph, temporal and text features joined by message id."""
     m = messages(spark, root)
     groups = read_table(spark, root, "feature_groups")
     mat = pit_feature_matrix(m)
@@ -223,6 +240,7 @@ def _matrix_split(spark, root):
 
 
 def group_ablation(spark, root):
+    """A scaled logistic model per feature group and the best group by F1."""
     data, train, test = _matrix_split(spark, root)
     groups = _groups(spark, root, data.columns)
     rows = []
@@ -242,6 +260,7 @@ def group_ablation(spark, root):
 
 
 def drop_group_ablation(spark, root, min_drop: float = 0.01):
+    """Feature groups whose removal costs more than 0.01 F1."""
     data, train, test = _matrix_split(spark, root)
     groups = _groups(spark, root, data.columns)
     allf = sorted({f for fs in groups.values() for f in fs})
