@@ -118,13 +118,21 @@ def wide_scaled(df: DataFrame, split: DataFrame, features: list[str]) -> DataFra
     return cast.select("email_id", *cols)
 
 
+# Most distinct values a one-hot encoding may take (they are collected to build it).
+MAX_CATEGORIES = 1_000
+
+
 def encode_category(df: DataFrame, col: str, id_col: str = "email_id", code_name: str = "region_code") -> DataFrame:
     """Alphabetical 0-based code and a one-hot array over the distinct values present.
 
     The distinct values are collected to build the encoding; use it for
     low-cardinality columns such as the zone region.
     """
-    values = sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
+    distinct = df.select(col).distinct()
+    found = distinct.limit(MAX_CATEGORIES + 1).count()
+    if found > MAX_CATEGORIES:
+        raise ValueError(f"{col} has more than {MAX_CATEGORIES} distinct values; one-hot encoding needs a low-cardinality column")
+    values = sorted(r[0] for r in distinct.collect() if r[0] is not None)
     code = None
     for i, v in enumerate(values):
         code = F.when(F.col(col) == v, F.lit(i)) if code is None else code.when(F.col(col) == v, F.lit(i))
@@ -144,6 +152,8 @@ __all__ = [
     "scale_features",
     "wide_scaled",
     "encode_category",
+    "sanitize_numeric",
+    "row_feature_sum",
 ]
 
 

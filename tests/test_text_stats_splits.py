@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import statistics
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from mailsift.operators import profiles, splits, stats, text
@@ -139,3 +141,12 @@ def test_tfidf_rows_have_unit_length_and_capped_vocabulary(spark):
     assert norms and all(math.isclose(r["n"], 1.0, rel_tol=1e-9) for r in norms)
     idf = {r["term"]: r["idf"] for r in text.vocabulary_from_counts(text.term_counts(m), 5, 4).collect()}
     assert math.isclose(idf["free"], math.log(6 / 3) + 1)
+
+
+def test_encode_category_codes_and_cardinality_guard(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "b")], "email_id long, region string")
+    got = {r["email_id"]: (r["region_code"], list(r["one_hot"])) for r in splits.encode_category(df, "region").collect()}
+    assert got[1] == (1, [0, 1]) and got[2] == (0, [1, 0]) and got[3][0] is None
+    monkeypatch.setattr(splits, "MAX_CATEGORIES", 1)
+    with pytest.raises(ValueError):
+        splits.encode_category(df, "region")
