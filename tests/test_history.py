@@ -98,3 +98,26 @@ def test_domain_reputation_ignores_later_rows_and_labels(small_messages):
         assert after[eid] == row
     # message 4 has two earlier a.example messages (1 and 2), both spam
     assert before[4][2] == 2
+
+
+def test_risk_scores_match_brute_force(small_messages):
+    cal = small_messages.select(
+        "email_id", "utc_date", "label",
+        F.hour("utc_date").alias("hour"),
+        F.weekday("utc_date").alias("weekday"),
+        F.when(F.col("email_id") % 2 == 0, "Americas").otherwise("Asia-Pacific").alias("timezone_region"),
+    )
+    rows = _ordered([r.asDict() for r in cal.collect()])
+    want = {}
+    for i, r in enumerate(rows):
+        earlier = rows[:i]
+        prior = sum(e["label"] for e in earlier) / len(earlier) if earlier else 0.0
+
+        def risk(keys):
+            same = [e["label"] for e in earlier if all(e[k] == r[k] for k in keys)]
+            return sum(same) / len(same) if same else prior
+
+        want[r["email_id"]] = (risk(["hour"]), risk(["weekday"]), risk(["timezone_region"]), risk(["timezone_region", "hour"]))
+    got = {r["email_id"]: tuple(r)[1:] for r in history.pit_risk_scores(cal).collect()}
+    for eid, vals in want.items():
+        assert all(math.isclose(g, w, abs_tol=1e-12) for g, w in zip(got[eid], vals)), eid
