@@ -121,3 +121,20 @@ def test_risk_scores_match_brute_force(small_messages):
     got = {r["email_id"]: tuple(r)[1:] for r in history.pit_risk_scores(cal).collect()}
     for eid, vals in want.items():
         assert all(math.isclose(g, w, abs_tol=1e-12) for g, w in zip(got[eid], vals)), eid
+
+
+def test_asof_sender_history_uses_strictly_earlier_training_rows(small_messages):
+    spark = small_messages.sparkSession
+    train_ids = {1, 2, 3, 4, 5, 6, 7, 8}
+    split = spark.createDataFrame([(i, "train" if i in train_ids else "test") for i in range(1, 11)], "email_id long, split string")
+    rows = [r.asDict() for r in small_messages.collect()]
+    train = [r for r in rows if r["email_id"] in train_ids]
+    mean = sum(r["label"] for r in train) / len(train)
+    got = {r["email_id"]: r for r in history.asof_sender_history(small_messages, split).collect()}
+    for r in rows:
+        prev = [t for t in train if t["sender"] == r["sender"] and t["utc_date"] < r["utc_date"]]
+        assert got[r["email_id"]]["train_count"] == len(prev)
+        rate = sum(t["label"] for t in prev) / len(prev) if prev else mean
+        assert math.isclose(got[r["email_id"]]["train_spam_rate"], rate, abs_tol=1e-12)
+        hours = min((r["utc_date"] - max(t["utc_date"] for t in prev)).total_seconds() / 3600, 168.0) if prev else 168.0
+        assert math.isclose(got[r["email_id"]]["hours_since_last"], hours, abs_tol=1e-9)
