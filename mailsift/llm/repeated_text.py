@@ -26,10 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailsift.llm.bitmaps import key_bitmap, maybe_present
 from mailsift.llm.staging import staged
 from mailsift.llm.words import STEP, mix
 
@@ -37,10 +39,10 @@ LENGTH = 400
 #: A perfect difference set modulo 273: every other remainder is the difference of one pair.
 PERIOD = 273
 COVER = (0, 1, 3, 7, 15, 31, 63, 90, 116, 127, 136, 181, 194, 204, 233, 238, 255)
-#: Bytes hashed at once, and bytes of text whose names are sorted together by a worker.
-PART, STRETCH = 1 << 18, 1 << 23
-#: Corpus bytes behind each range of names that one task sorts.
-RANGE_BYTES = 1 << 23
+#: Bytes hashed at once, and names sorted together by a worker.
+PART, STRETCH = 1 << 18, 1 << 20
+#: Corpus bytes behind each range of names that one task sorts: of sampled suffixes, and of all near repeats.
+SAMPLED_RANGE, FULL_RANGE = 1 << 25, 1 << 23
 
 _sampled = np.isin(np.arange(PERIOD), COVER)
 _bases = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
@@ -172,23 +174,31 @@ def _repeated(width: int):
     return repeated
 
 
-def _named(rows: DataFrame, starts_of, size: int, parts: int, width: int) -> DataFrame:
-    """Places of the strings that occur more than once, among the chosen starts of all texts."""
+def _encoded(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace")
+
+
+def _named(rows: DataFrame, read, starts_of, size: int, parts: int, width: int) -> DataFrame:
+    """Places of the strings that occur more than once, among the chosen starts of all texts.
+
+    ``read`` gets the bytes of a row's text, ``starts_of`` the chosen starts by their number and the row.
+    """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes, places, names, held = [], [], [], 0
         for batch in batches:
             for row in batch.itertuples(index=False):
-                data = np.frombuffer((row.text or "").encode("utf-8", "replace"), np.uint8)
+                data = np.frombuffer(read(row), np.uint8)
                 starts = starts_of(len(data), row)
-                if len(starts):
+                for at in range(0, len(starts), STRETCH):
+                    own = starts[at : at + STRETCH]
                     nodes.append(row.node)
-                    places.append(starts)
-                    names.append(string_names(data, starts, size))
-                    held += len(data)
-                if held >= STRETCH:
-                    yield _frame(_dealt(nodes, places, names, parts, width))
-                    nodes, places, names, held = [], [], [], 0
+                    places.append(own)
+                    names.append(string_names(data, own, size))
+                    held += len(own)
+                    if held >= STRETCH:
+                        yield _frame(_dealt(nodes, places, names, parts, width))
+                        nodes, places, names, held = [], [], [], 0
         if nodes:
             yield _frame(_dealt(nodes, places, names, parts, width))
 
@@ -206,14 +216,39 @@ def _all_places(found) -> np.ndarray:
 
 
 def repeated_starts(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
-    """Texts near repeated names (node, text), and per node the starts of all strings that occur elsewhere."""
+    """Compressed texts near repeated names (node, packed), and per node the starts of all strings that occur elsewhere."""
     rows = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(total // RANGE_BYTES) + 8
-    sampled = _named(rows, lambda size, _: sampled_starts(size, length), length - PERIOD + 1, parts, 5)
-    near = staged(rows.join(_gathered(sampled, "near"), "node"), "texts-near-repeats")
-    full = _named(near, lambda size, row: nearby_starts(size, _all_places(row.near), length), length, parts, 7)
-    return near.select("node", "text"), _gathered(full, "starts")
+    short = length - PERIOD + 1
+    sampled = _named(rows, lambda row: _encoded(row.text), lambda size, _: sampled_starts(size, length), short, total // SAMPLED_RANGE + 8, 4)
+    sampled = staged(_gathered(sampled, "near"), "repeated-names")
+    wanted = key_bitmap(sampled, F.xxhash64("node"))
+
+    @F.pandas_udf("binary")
+    def packed(keys: pd.Series, texts: pd.Series) -> pd.Series:
+        pack = zstandard.ZstdCompressor().compress
+        asked = maybe_present(wanted, keys.to_numpy(np.int64))
+        return pd.Series([pack(_encoded(t)) if yes else None for yes, t in zip(asked, texts)], dtype=object)
+
+    @F.pandas_udf("binary")
+    def throughout(sizes: pd.Series) -> pd.Series:
+        return pd.Series([_listed(np.arange(n - length + 1)) for n in sizes], dtype=object)
+
+    # Whole copies are repeated throughout; only the first one is needed to match other texts.
+    digests = rows.filter(F.octet_length("text") >= length).select("node", F.md5(F.col("text").cast("binary")).alias("digest"))
+    groups = digests.groupBy("digest").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    copies = digests.join(groups, "digest").select("node", (F.col("node") > F.col("first")).alias("later")).distinct()
+    near = rows.select("node", F.octet_length("text").alias("size"), packed(F.xxhash64("node"), "text").alias("packed")).filter("packed is not null")
+    near = staged(near.join(sampled, "node").join(copies, "node", "left"), "texts-near-repeats")
+
+    own = near.filter("later is null or not later")
+    full = _named(own, _unpack, lambda size, row: nearby_starts(size, _all_places(row.near), length), length, total // FULL_RANGE + 8, 7)
+    whole = near.filter("later is not null").select("node", throughout("size").alias("places"))
+    return near.select("node", "packed"), _gathered(full.union(whole), "starts")
+
+
+def _unpack(row) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(row.packed)
 
 
 SUMMARY = T.StructType(
@@ -246,14 +281,14 @@ def removal_report(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     @F.pandas_udf(SUMMARY)
     def summed(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = []
+        rows, unpack = [], zstandard.ZstdDecompressor().decompress
         for t, f in zip(texts, found):
-            data, runs = (t or "").encode("utf-8", "replace"), covered_runs(_all_places(f), length)
+            data, runs = unpack(t), covered_runs(_all_places(f), length)
             kept = kept_bytes(data, runs)
             rows.append((len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=SUMMARY.names)
 
-    cut = near.distinct().join(starts, "node").select("node", summed("text", "starts").alias("cut"))
+    cut = near.join(starts, "node").select("node", summed("packed", "starts").alias("cut")).dropDuplicates(["node"])
     cut = staged(cut, "repeats-removed")
     filled = F.coalesce(F.col(text), F.lit(""))
     whole = F.struct(
@@ -271,7 +306,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = [kept_bytes(t.encode("utf-8", "replace"), covered_runs(_all_places(f), length)).decode("utf-8", "ignore") for t, f in zip(texts, found)]
+        out = [kept_bytes(_encoded(t), covered_runs(_all_places(f), length)).decode("utf-8", "ignore") for t, f in zip(texts, found)]
         return pd.Series(out, dtype=object)
 
     marked = docs.join(starts.toDF("__node", "__starts"), F.col(key).cast("long") == F.col("__node"), "left")
