@@ -8,7 +8,7 @@ with a probability equal to their weighted Jaccard similarity.
 
 Documents that agree in a whole band of coordinates are candidates. Exact copies are set aside
 first. In each band, every member is compared with one centre on its full shingles; classes that still meet in a band are compared again
-through other centres, until two rounds in a row find nothing. So the work grows with the documents, not with the square of a
+through other centres, until a round finds nothing. So the work grows with the documents, not with the square of a
 group's size.
 
 Null texts and texts without words have no shingles and are alone in their class. Texts of fewer than five
@@ -142,8 +142,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     schema = "a long, b long"
     links = tested = docs.sparkSession.createDataFrame([], schema)
     roots = None
-    quiet = turn = 0
-    while quiet < 2:
+    turn = 0
+    while True:
         placed = members.withColumn("root", F.col("node"))
         if roots is not None:
             placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -163,11 +163,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         tested = tested.union(judged.select("a", "b"))
         turn += 1
         if found.isEmpty():
-            if judged.isEmpty() and turn > 1:
-                quiet += 1
-            quiet += 1
-            continue
-        quiet = 0
+            break
         links = links.union(found)
         roots = connected_components(links)
 
