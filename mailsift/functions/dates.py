@@ -101,7 +101,7 @@ def _parse_parts(p: Column) -> Column:
         .otherwise(_named_zone(zone))
     )
     ok = F.coalesce(
-        p[0].isin("R", "A") & ts.isNotNull() & zone_ok & year.between(1677, 2262), F.lit(False)
+        p[0].isin("R", "A") & ts.isNotNull() & (sec < 60) & zone_ok & year.between(1677, 2262), F.lit(False)
     )
     return F.struct(
         F.when(ok, ts).alias("local_date"),

@@ -16,6 +16,8 @@ messages and summed per node with :func:`running_totals`.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -377,7 +379,7 @@ def closeness_harmonic(e: DataFrame, keys=(), max_hops: int | None = None) -> Da
     return out.drop("_g") if drop else out
 
 
-def core_number(e: DataFrame, max_iter: int = 1000) -> DataFrame:
+def core_number(e: DataFrame) -> DataFrame:
     """k-core number on in + out degree (loops dropped), by iterated neighbour h-index."""
     simple = e.filter(F.col("sender") != F.col("receiver")).select("sender", "receiver").distinct()
     adj = simple.select(F.col("sender").alias("v"), F.col("receiver").alias("u")).unionByName(
@@ -386,7 +388,7 @@ def core_number(e: DataFrame, max_iter: int = 1000) -> DataFrame:
     nodes = vertices(e)
     core = nodes.join(adj.groupBy("v").agg(F.count(F.lit(1)).alias("core")).withColumnRenamed("v", "node"), "node", "left")
     core = cut_lineage(core.select("node", F.coalesce(F.col("core"), F.lit(0)).cast("long").alias("core")))
-    for rnd in range(1, max_iter + 1):
+    for rnd in count(1):
         vals = (
             adj.join(core.select(F.col("node").alias("u"), F.col("core").alias("cu")), "u")
             .groupBy("v", "cu")

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.evaluation import positive_metrics, roc_auc
+from mailsift.session import work_dir
 
 MODELS = ["logistic", "random_forest", "boosted_trees", "gaussian_nb", "knn"]
 
@@ -65,13 +66,21 @@ def feature_pipeline(features: list[str], name: str, params: dict | None = None,
     return Pipeline(stages=stages)
 
 
+def fit_pipeline(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a pipeline; ``C`` of a logistic model weighs the summed loss, while Spark averages it over the rows."""
+    last = pipeline.getStages()[-1]
+    if isinstance(last, LogisticRegression):
+        last.setRegParam(last.getRegParam() / max(train.count(), 1))
+    return pipeline.fit(train)
+
+
 def _p1(df: DataFrame) -> DataFrame:
     return df.withColumn("probability_1", vector_to_array("probability")[1])
 
 
 def fit_score(train: DataFrame, test: DataFrame, features: list[str], name: str, params=None, scale: bool = True):
     """Fit ``name`` on ``train`` and return (model, test rows with spam probability and 0/1 prediction)."""
-    model = feature_pipeline(features, name, params, scale).fit(train)
+    model = fit_pipeline(feature_pipeline(features, name, params, scale), train)
     scored = _p1(model.transform(test)).select(
         "email_id", "label", F.col("probability_1").alias("probability"),
         (F.col("probability_1") >= 0.5).cast("int").alias("predicted"),
@@ -253,7 +262,12 @@ def tune_hyperparameters(
     from pyspark.ml.tuning import CrossValidator
 
     rng = random.Random(seed)
-    data = stratified_folds(train, folds, seed).withColumn("fold", F.col("fold").cast("int")).cache()
+    data = stratified_folds(train, folds, seed).select("label", "fold", *features)
+    # Written once, so that the partitions of the many small fits follow the data and not the plan before.
+    path = work_dir(train.sparkSession, "folds")
+    data.write.parquet(path)
+    data = train.sparkSession.read.parquet(path).cache()
+    fitted_rows = max(data.count() * (folds - 1) / folds, 1)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="fMeasureByLabel", metricLabel=1.0)
     rows = []
     for name in models or list(SEARCH_SPACES):
@@ -267,7 +281,7 @@ def tune_hyperparameters(
             params = json.loads(key)
             if name == "logistic":
                 c = params.pop("C")
-                params["regParam"] = 1.0 / c
+                params["regParam"] = 1.0 / (c * fitted_rows)
             maps.append({est.getParam(k): v for k, v in params.items()})
         cv = CrossValidator(
             estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold", parallelism=parallelism, seed=seed
@@ -304,7 +318,7 @@ def stack_models(train: DataFrame, test: DataFrame, features: list[str], base=("
             out = out.join(p, "email_id")
         return out
 
-    fitted = {name: feature_pipeline(features, name).fit(inner) for name in base}
+    fitted = {name: fit_pipeline(feature_pipeline(features, name), inner) for name in base}
     cols = [f"p_{n}" for n in base]
     meta = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), LogisticRegression(labelCol="label")]).fit(
         base_probs(hold, fitted)

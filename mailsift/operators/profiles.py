@@ -77,7 +77,7 @@ def sender_summary(m: DataFrame, rule: str = "rate") -> DataFrame:
 def sender_peak_volume(m: DataFrame) -> DataFrame:
     """Most messages in one clock hour and one day, mean per active day, active days."""
     hourly = (
-        m.groupBy("sender", F.date_trunc("hour", F.col("utc_date")).alias("h"))
+        m.groupBy("sender", F.substring(F.col("utc_date").cast("string"), 1, 13).alias("h"))
         .agg(F.count(F.lit(1)).alias("c"))
         .groupBy("sender")
         .agg(F.max("c").alias("max_per_hour"))

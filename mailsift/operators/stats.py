@@ -129,7 +129,7 @@ def rank_sums(df: DataFrame, features: list[str]) -> DataFrame:
     )
     tot = vc.groupBy("feature").agg(F.sum("c1").alias("n1"), F.sum("c0").alias("n0"))
     x = cum.join(F.broadcast(tot), "feature")
-    t = F.col("c1") + F.col("c0")
+    t = (F.col("c1") + F.col("c0")).cast("double")  # cubes of counts overflow a long
     before = F.col("_b1") + F.col("_b0")
     midrank = before + (t + 1) / 2.0
     f1 = (F.col("_b1") + F.col("c1")) / F.col("n1")
@@ -140,7 +140,7 @@ def rank_sums(df: DataFrame, features: list[str]) -> DataFrame:
         F.sum(F.col("c1") * midrank).alias("r1"),
         F.sum(t * t * t - t).alias("ties"),
         F.max(F.abs(f1 - f0)).alias("ks"),
-    ).withColumn("u", F.col("r1") - F.col("n1") * (F.col("n1") + 1) / 2.0)
+    ).withColumn("u", F.col("r1") - F.col("n1").cast("double") * (F.col("n1") + 1) / 2.0)
 
 
 def mann_whitney(df: DataFrame, features: list[str]) -> DataFrame:
@@ -198,7 +198,7 @@ def distribution_overlap(df: DataFrame, features: list[str], bins: int = 30) ->
 
 
 def rank_features_auc(df: DataFrame, features: list[str], top: int = 25) -> DataFrame:
-    """Single-feature AUC folded to max(a, 1 - a), combined with |Cohen's d|; top ``top`` by score."""
+    """Single-feature AUC; the score combines its distance from 0.5, either way, with |Cohen's d|. Top ``top`` by score."""
     rs = {r["feature"]: r for r in rank_sums(df, features).collect()}
     ds = {f: _cohens(m1, m0, v1, v0) for f, n1, n0, m1, m0, v1, v0 in class_moments(df, features)}
     rows = []
@@ -212,7 +212,7 @@ def rank_features_auc(df: DataFrame, features: list[str], top: int = 25) -> Data
         d = ds.get(f)
         rows.append((f, auc, folded, 2 * (folded - 0.5) + (abs(d) if d is not None else 0.0)))
     rows.sort(key=lambda t: (-t[3], t[0]))
-    out = [(f, folded, score, i + 1) for i, (f, auc, folded, score) in enumerate(rows[:top])]
+    out = [(f, auc, score, i + 1) for i, (f, auc, folded, score) in enumerate(rows[:top])]
     return _frame(df, out, "feature string, auc double, score double, rank int")
 
 

@@ -94,7 +94,7 @@ def train_text_classifier(spark, root):
     train, test = _text_frames(spark, root)
     parts = []
     for variant, numeric in (("text", None), ("text_numeric", FEATURES)):
-        model = models.text_pipeline(numeric=numeric).fit(train)
+        model = models.fit_pipeline(models.text_pipeline(numeric=numeric), train)
         parts.append(models.score_text(model, test).withColumn("variant", F.lit(variant)))
     return parts[0].unionByName(parts[1]).select("variant", "email_id", "probability", "predicted")
 
@@ -102,7 +102,7 @@ def train_text_classifier(spark, root):
 def indicative_terms(spark, root):
     """The terms with the highest and lowest text-classifier coefficients."""
     train, _ = _text_frames(spark, root)
-    return models.indicative_terms(models.text_pipeline().fit(train))
+    return models.indicative_terms(models.fit_pipeline(models.text_pipeline(), train))
 
 
 def cross_corpus_eval(spark, root):
@@ -110,7 +110,7 @@ def cross_corpus_eval(spark, root):
     from mailsift.sources.sms import sms_labels
 
     train, test = _text_frames(spark, root)
-    model = models.text_pipeline().fit(train)
+    model = models.fit_pipeline(models.text_pipeline(), train)
     sms = sms_labels(read_table(spark, root, "sms_corpus")).select(
         F.col("line_no").alias("email_id"), "label", F.coalesce(F.col("text"), F.lit("")).alias("text")
     )
@@ -157,7 +157,7 @@ def stack_models(spark, root):
 def score_messages_batch(spark, root):
     """Fit the logistic pipeline (scaler included) on train, save, reload and score every message."""
     meta, train, _ = labelled_meta(spark, root)
-    model = models.feature_pipeline(FEATURES, "logistic").fit(train)
+    model = models.fit_pipeline(models.feature_pipeline(FEATURES, "logistic"), train)
     path = f"{work_dir(spark, 'model')}/logistic"
     model.write().save(path)
     from pyspark.ml import PipelineModel

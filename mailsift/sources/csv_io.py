@@ -21,7 +21,10 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     out = []
     for c in columns:
         dtype = df.schema[c].dataType
-        if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        if isinstance(dtype, T.TimestampNTZType):
+            # Formatting would pass through the session's time zone and shift hours that it skips.
+            out.append(F.substring(F.col(c).cast("string"), 1, 19).alias(c))
+        elif isinstance(dtype, T.TimestampType):
             out.append(F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss").alias(c))
         else:
             out.append(F.col(c).cast("string").alias(c))
@@ -39,9 +42,8 @@ def write_feature_csv(df: DataFrame, path: str, columns: list[str] | None = None
 
 
 def read_feature_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a folder written by :func:`write_feature_csv` back as strings."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    reader = spark.read.schema(schema)
+    """Read ``columns`` of headed CSV files by name, whatever their order, as strings."""
+    reader = spark.read
     for k, v in _CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.option("emptyValue", "").csv(path)
+    return reader.option("emptyValue", "").csv(path).select(*columns)
