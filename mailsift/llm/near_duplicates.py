@@ -7,9 +7,9 @@ keeps the lowest one for each coordinate of the signature. Two documents agree i
 with a probability equal to their weighted Jaccard similarity.
 
 Documents that agree in a whole band of coordinates are candidates. Exact copies are set aside
-first. In each band, every member is compared with one centre on its full shingles; classes that still meet in a band are compared again
-through other centres, until a round finds nothing. So the work grows with the documents, not with the square of a
-group's size.
+first. In each band, every member is compared with one centre on its full shingles; where classes still meet in a band,
+their members are compared with a few other centres, drawn anew, until a round finds nothing. So the work
+grows with the documents, not with the square of a group's size.
 
 Null texts and texts without words have no shingles and are alone in their class. Texts of fewer than five
 words form one shingle. Repeated rows are copies of each other. Classes are named by their smallest row key.
@@ -33,6 +33,8 @@ from mailsift.llm.words import STEP, hash_words, mix, windows
 SHINGLE, SIMILARITY = 5, 0.8
 #: With 30 bands of 5, a pair of similarity 0.8 misses every band once in 150,000 times.
 BANDS, ROWS = 30, 5
+#: Centres drawn in each band after the first round.
+CENTRES = 8
 
 SIGNED = T.StructType([T.StructField("copy", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])
 
@@ -121,6 +123,22 @@ def _mixed(nodes: pd.Series) -> pd.Series:
     return pd.Series(mix(nodes.to_numpy(np.int64).view(np.uint64)).view(np.int64))
 
 
+def _draws(turn: int) -> list[Column]:
+    """Centres of a band: the smallest member at first, later some members drawn at random."""
+    member = F.struct("node", "root")
+    if not turn:
+        return [F.min(member)]
+    places = [F.lit(turn * CENTRES + i) for i in range(CENTRES)]
+    return [F.min_by(member, F.xxhash64("node", "band", p)) for p in places]
+
+
+def _moved(roots: DataFrame, merged: DataFrame) -> DataFrame:
+    """The roots of all nodes after some of the classes they name have merged."""
+    moves = merged.toDF("root", "to")
+    kept = roots.join(moves, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+    return kept.union(merged.join(roots, "node", "left_anti").select("node", "root"))
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, ``class_id`` and ``exact_copy_of``.
 
@@ -139,33 +157,34 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     wanted = key_bitmap(members.select("node").distinct().select(_mixed("node").alias("k")), F.col("k"))
     sets = staged(_shingle_sets(docs, F.col(key).cast("long"), text, wanted).dropDuplicates(["node"]), "shingle-sets")
 
-    schema = "a long, b long"
-    links = tested = docs.sparkSession.createDataFrame([], schema)
+    tested = docs.sparkSession.createDataFrame([], "a long, b long")
     roots = None
     turn = 0
     while True:
         placed = members.withColumn("root", F.col("node"))
         if roots is not None:
             placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # The first centre is the smallest member, later ones are drawn anew in each band.
-        draw = F.col("node") if not turn else F.xxhash64("node", "band", F.lit(turn))
-        centres = placed.groupBy("band").agg(
-            F.min_by(F.struct("node", "root"), draw).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")
-        )
-        centres = centres.filter("low < high").select("band", "centre")
+        centres = placed.groupBy("band").agg(F.array(*_draws(turn)).alias("centres"), F.min("root").alias("low"), F.max("root").alias("high"))
+        centres = centres.filter("low < high").select("band", F.explode(F.array_distinct("centres")).alias("centre"))
         pairs = placed.join(centres, "band").filter("root <> centre.root")
-        pairs = pairs.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
+        left_first = F.col("node") > F.col("centre.node")
+        pairs = pairs.select(
+            F.greatest("node", "centre.node").alias("a"),
+            F.least("node", "centre.node").alias("b"),
+            F.when(left_first, F.col("root")).otherwise(F.col("centre.root")).alias("root_a"),
+            F.when(left_first, F.col("centre.root")).otherwise(F.col("root")).alias("root_b"),
+        ).distinct()
         pairs = pairs.join(tested, ["a", "b"], "left_anti")
         left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-        judged = pairs.join(left, "a").join(right, "b").select("a", "b", (_similarity("left", "right") >= SIMILARITY).alias("near"))
-        judged = staged(judged, "judged-pairs")
-        found = judged.filter("near").select("a", "b")
+        near = (_similarity("left", "right") >= SIMILARITY).alias("near")
+        judged = staged(pairs.join(left, "a").join(right, "b").select("a", "b", "root_a", "root_b", near), "judged-pairs")
+        found = judged.filter("near").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
         tested = tested.union(judged.select("a", "b"))
         turn += 1
         if found.isEmpty():
             break
-        links = links.union(found)
-        roots = connected_components(links)
+        merged = connected_components(found)
+        roots = merged if roots is None else staged(_moved(roots, merged), "roots")
 
     named = signed.join(copies, "copy", "left").select("node", F.coalesce("first", "node").alias("exact_copy_of"))
     if roots is not None:
