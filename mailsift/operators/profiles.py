@@ -10,7 +10,7 @@ Gaps are in minutes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.history import epoch_micros
@@ -20,6 +20,9 @@ MINUTE_US = 60_000_000.0
 HOUR_US = 3_600_000_000.0
 DAY_US = 86_400_000_000.0
 
+# Columns of the frequency profile that the wide sender profile takes.
+FREQUENCY_COLUMNS = ["max_5", "max_60", "p95_5", "var_5", "spikiness_5", "concentration_1hr"]
+
 
 def _median(col, approx: bool):
     return F.percentile_approx(col, 0.5, 10000) if approx else F.percentile(col, 0.5)
@@ -390,46 +393,55 @@ def sender_lifecycle(seq: DataFrame, bins: int = 10, share: float = 0.8) -> Data
     )
 
 
-def sender_frequency_profile(seq: DataFrame, cap: int = 10000, windows=(1, 5, 15, 30, 60), approx: bool = False) -> DataFrame:
-    """Statistics of trailing message counts over each sender's zero-filled minute grid.
+def _count_steps(seq: DataFrame, windows) -> DataFrame:
+    """Trailing message counts as steps: ``(sender, k, value, minutes)``.
 
-    The grid runs from the first message's minute for ``min(span, cap)`` slots,
-    so each sender contributes at most ``cap`` rows; messages beyond it are
-    ignored by design, which bounds the grid per sender. Single-message senders get the defaults.
+    A message raises the count of the last ``k`` minutes when it arrives and lowers it ``k``
+    minutes later; between such minutes the count stands still. So the steps grow with the messages, however
+    long a sender is active.
     """
-    bounds = seq.groupBy("sender").agg(
-        F.first("n").alias("n"),
-        F.floor(F.min("us") / MINUTE_US).alias("m0"),
-        F.ceil(F.max("us") / MINUTE_US).alias("m1"),
-    )
-    slots = F.greatest(F.least(F.col("m1") - F.col("m0"), F.lit(cap)), F.lit(1))
-    multi = bounds.filter(F.col("n") > 1).withColumn("slots", slots)
-    counts = (
-        seq.join(multi.select("sender", "m0", "slots"), "sender")
-        .withColumn("slot", F.floor(F.col("us") / MINUTE_US) - F.col("m0"))
-        .filter(F.col("slot") < F.col("slots"))
-        .groupBy("sender", "slot")
-        .agg(F.count(F.lit(1)).alias("c"))
+    minute = F.floor(F.col("us") / MINUTE_US)
+    bounds = seq.groupBy("sender").agg(F.min(minute).alias("m0"), (F.max(minute) + 1).alias("end"))
+    counts = seq.groupBy("sender", minute.alias("minute")).agg(F.count(F.lit(1)).alias("c"))
+    changes = (
+        counts.join(bounds, "sender")
+        .withColumn("k", F.explode(F.array(*[F.lit(k) for k in windows])))
+        .withColumn("change", F.explode(F.array(
+            F.struct(F.col("minute").alias("at"), F.col("c").alias("by")),
+            F.struct(F.least(F.col("minute") + F.col("k"), "end").alias("at"), (-F.col("c")).alias("by")),
+        )))
+        .groupBy("sender", "k", F.col("change.at").alias("at"))
+        .agg(F.sum("change.by").alias("by"))
     )
-    grid = multi.select("sender", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
-    g = grid.join(counts, ["sender", "slot"], "left").withColumn("c", F.coalesce(F.col("c"), F.lit(0)))
-    w = Window.partitionBy("sender").orderBy("slot")
-    for k in windows:
-        g = g.withColumn(f"w{k}", F.sum("c").over(w.rowsBetween(1 - k, 0)))
-    aggs = [F.sum("c").alias("total"), F.count(F.lit(1)).alias("duration_min")]
-    for k in windows:
-        aggs.append(F.max(f"w{k}").alias(f"max_{k}"))
-    w5 = F.col("w5")
+    steps = running_totals(changes, ["sender", "k"], ["at"], sums={"value": F.col("by")}, lags={"since": F.col("at")})
+    return steps.filter("since is not null").select("sender", "k", "value", (F.col("at") - F.col("since")).alias("minutes"))
+
+
+def sender_frequency_profile(seq: DataFrame, windows=(1, 5, 15, 30, 60)) -> DataFrame:
+    """Statistics of trailing message counts over every minute between a sender's first and last message.
+
+    Minutes without messages count too, and all messages do. Single-message senders get the defaults.
+    """
+    bounds = seq.groupBy("sender").agg(F.count(F.lit(1)).alias("n"))
+    steps = _count_steps(seq.join(bounds.filter("n > 1").select("sender"), "sender", "left_semi"), windows)
+    value, minutes = F.col("value"), F.col("minutes")
+    five = F.when(F.col("k") == 5, value)
+    spent = F.when(F.col("k") == 5, minutes).otherwise(0)
+    aggs = [F.max(F.when(F.col("k") == k, value)).alias(f"max_{k}") for k in windows]
+    aggs += [F.percentile(five, p, spent).alias(name) for name, p in (("p90_5", 0.9), ("p95_5", 0.95), ("p99_5", 0.99), ("median_5", 0.5))]
     aggs += [
-        F.percentile(w5, 0.9).alias("p90_5") if not approx else F.percentile_approx(w5, 0.9).alias("p90_5"),
-        F.percentile(w5, 0.95).alias("p95_5") if not approx else F.percentile_approx(w5, 0.95).alias("p95_5"),
-        F.percentile(w5, 0.99).alias("p99_5") if not approx else F.percentile_approx(w5, 0.99).alias("p99_5"),
-        _median(w5, approx).alias("median_5"),
-        F.var_pop(w5).alias("var_5"),
-        F.avg(F.when(w5 > 0, w5)).alias("nonzero_mean_5"),
-        F.avg(w5).alias("_mean5"),
+        F.sum(spent).alias("duration_min"),
+        F.sum(five * spent).alias("_sum5"),
+        F.sum(five * five * spent).alias("_squares5"),
+        F.sum(F.when(five > 0, spent)).alias("_busy5"),
     ]
-    st = g.groupBy("sender").agg(*aggs)
+    st = steps.groupBy("sender").agg(*aggs).join(bounds.withColumnRenamed("n", "total"), "sender")
+    mean = F.col("_sum5") / F.col("duration_min")
+    st = st.withColumns({
+        "_mean5": mean,
+        "var_5": F.col("_squares5") / F.col("duration_min") - mean * mean,
+        "nonzero_mean_5": F.col("_sum5") / F.col("_busy5"),
+    })
     st = st.select(
         "sender",
         F.col("total").cast("long"),
@@ -472,6 +484,7 @@ def sender_profile(m: DataFrame, cal: DataFrame, approx: bool = False) -> DataFr
         ),
         sender_irregularity(seq, approx=approx),
         sender_lifecycle(seq),
+        sender_frequency_profile(seq).select("sender", *FREQUENCY_COLUMNS),
     ]
     out = parts[0]
     for p in parts[1:]:
