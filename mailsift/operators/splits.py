@@ -118,27 +118,17 @@ def wide_scaled(df: DataFrame, split: DataFrame, features: list[str]) -> DataFra
     return cast.select("email_id", *cols)
 
 
-# Most distinct values a one-hot encoding may take (they are collected to build it).
-MAX_CATEGORIES = 1_000
-
-
 def encode_category(df: DataFrame, col: str, id_col: str = "email_id", code_name: str = "region_code") -> DataFrame:
     """Alphabetical 0-based code and a one-hot array over the distinct values present.
 
-    The distinct values are collected to build the encoding; use it for
-    low-cardinality columns such as the zone region.
+    A null value has a null code and nulls for its array. Each array is as long as the number of distinct values.
     """
-    distinct = df.select(col).distinct()
-    found = distinct.limit(MAX_CATEGORIES + 1).count()
-    if found > MAX_CATEGORIES:
-        raise ValueError(f"{col} has more than {MAX_CATEGORIES} distinct values; one-hot encoding needs a low-cardinality column")
-    values = sorted(r[0] for r in distinct.collect() if r[0] is not None)
-    code = None
-    for i, v in enumerate(values):
-        code = F.when(F.col(col) == v, F.lit(i)) if code is None else code.when(F.col(col) == v, F.lit(i))
-    code = code if code is not None else F.lit(None)
-    one_hot = F.array(*[(F.col(col) == v).cast("int") for v in values])
-    return df.select(id_col, code.cast("int").alias(code_name), one_hot.alias("one_hot"))
+    values = df.filter(F.col(col).isNotNull()).select(F.col(col).alias("_value")).distinct()
+    size = values.count()
+    codes = values.agg(F.array_sort(F.collect_set("_value")).alias("_all")).select(F.posexplode("_all").alias("_code", "_value"))
+    places = F.sequence(F.lit(0), F.lit(size - 1)) if size else F.array().cast("array<int>")
+    one_hot = F.transform(places, lambda place: (place == F.col("_code")).cast("int"))
+    return df.join(codes, df[col] == codes["_value"], "left").select(df[id_col], F.col("_code").cast("int").alias(code_name), one_hot.alias("one_hot"))
 
 
 __all__ = [

@@ -143,10 +143,13 @@ def test_tfidf_rows_have_unit_length_and_capped_vocabulary(spark):
     assert math.isclose(idf["free"], math.log(6 / 3) + 1)
 
 
-def test_encode_category_codes_and_cardinality_guard(spark, monkeypatch):
+def test_encode_category_codes(spark):
     df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "b")], "email_id long, region string")
     got = {r["email_id"]: (r["region_code"], list(r["one_hot"])) for r in splits.encode_category(df, "region").collect()}
-    assert got[1] == (1, [0, 1]) and got[2] == (0, [1, 0]) and got[3][0] is None
-    monkeypatch.setattr(splits, "MAX_CATEGORIES", 1)
-    with pytest.raises(ValueError):
-        splits.encode_category(df, "region")
+    assert got == {1: (1, [0, 1]), 2: (0, [1, 0]), 3: (None, [None, None]), 4: (1, [0, 1])}
+
+
+def test_encode_category_takes_many_values(spark):
+    df = spark.range(1500).selectExpr("id AS email_id", "lpad(id, 5, '0') AS region")
+    got = splits.encode_category(df, "region")
+    assert got.filter("region_code = email_id AND size(one_hot) = 1500 AND one_hot[region_code] = 1").count() == 1500
