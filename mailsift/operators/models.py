@@ -12,6 +12,8 @@ import json
 import math
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -20,7 +22,6 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import (
-    BucketedRandomProjectionLSH,
     CountVectorizer,
     IDF,
     NGram,
@@ -88,30 +89,40 @@ def fit_score(train: DataFrame, test: DataFrame, features: list[str], name: str,
     return model, scored
 
 
-def knn_scores(train: DataFrame, test: DataFrame, features: list[str], k: int = 5, radius: float = 3.0, tables: int = 4) -> DataFrame:
-    """Distance-weighted k-nearest-neighbour vote on standard-scaled features.
+def knn_scores(train: DataFrame, test: DataFrame, features: list[str], k: int = 5, max_train: int = 20_000) -> DataFrame:
+    """Distance-weighted vote of the exact ``k`` nearest labelled rows on standard-scaled features.
 
-    Candidate neighbours come from Euclidean locality-sensitive hashing joined
-    within ``radius``; a test row with no candidate gets the training spam share.
+    The model is the training rows themselves, so their number is bounded: beyond ``max_train`` rows, those with the
+    smallest hashes of their id serve as the labelled set. Every test row is compared with
+    all of them, in blocks inside each task. Missing features count as the training mean.
     """
-    scaler = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="keep"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-    ]).fit(train)
-    tr = scaler.transform(train).select(F.col("email_id").alias("tid"), F.col("label").alias("tlabel"), "features")
-    te = scaler.transform(test).select("email_id", "label", "features")
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=radius, numHashTables=tables, seed=42).fit(tr)
-    pairs = lsh.approxSimilarityJoin(te, tr, radius, distCol="dist").select(
-        F.col("datasetA.email_id").alias("email_id"), F.col("datasetB.tlabel").alias("tlabel"), "dist"
-    )
-    w = Window.partitionBy("email_id").orderBy("dist")
-    top = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-    wt = 1.0 / (F.col("dist") + 1e-9)
-    vote = top.groupBy("email_id").agg((F.sum(wt * F.col("tlabel")) / F.sum(wt)).alias("_p"))
-    prior = float(train.agg(F.avg("label")).first()[0] or 0.0)
-    out = te.select("email_id", "label").join(vote, "email_id", "left")
-    p = F.coalesce(F.col("_p"), F.lit(prior))
-    return out.select("email_id", "label", p.alias("probability"), (p >= 0.5).cast("int").alias("predicted"))
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    known = train.select("label", values.alias("x")).orderBy(F.xxhash64("email_id"), "email_id").limit(max_train).toPandas()
+    points = np.array(known["x"].tolist(), float).reshape(-1, len(features))
+    labels = known["label"].to_numpy(float)
+    seen = np.isfinite(points)
+    mean = np.where(seen, points, 0).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+    points = np.where(seen, points, mean) - mean
+    spread = points.std(axis=0)
+    spread[spread == 0] = 1.0
+    points /= spread
+    near = min(k, len(points))
+
+    @F.pandas_udf("double")
+    def vote(rows: pd.Series) -> pd.Series:
+        x = np.array(rows.tolist(), float).reshape(-1, len(mean))
+        x = (np.where(np.isfinite(x), x, mean) - mean) / spread
+        out = []
+        for at in range(0, len(x) if near else 0, 256):
+            block = x[at : at + 256]
+            apart = (block * block).sum(axis=1)[:, None] + (points * points).sum(axis=1) - 2 * block @ points.T
+            closest = np.argpartition(apart, near - 1, axis=1)[:, :near]
+            weights = 1 / (np.sqrt(((block[:, None] - points[closest]) ** 2).sum(axis=2)) + 1e-9)
+            out.append((weights * labels[closest]).sum(axis=1) / weights.sum(axis=1))
+        return pd.Series(np.concatenate(out) if out else np.zeros(len(x)))
+
+    scored = test.select("email_id", "label", vote(values).alias("probability"))
+    return scored.select("*", (F.col("probability") >= 0.5).cast("int").alias("predicted"))
 
 
 def train_classifiers(train: DataFrame, test: DataFrame, features: list[str], models=MODELS) -> tuple[DataFrame, dict]:
@@ -299,7 +310,7 @@ def tune_hyperparameters(
     return train.sparkSession.createDataFrame(out, "model string, draw int, params string, cv_f1 double, best int")
 
 
-def stack_models(train: DataFrame, test: DataFrame, features: list[str], base=("logistic", "random_forest", "boosted_trees", "gaussian_nb"), seed: int = 42):
+def stack_models(train: DataFrame, test: DataFrame, features: list[str], base=tuple(MODELS), seed: int = 42):
     """Base models refitted on 80% of train; a logistic meta-model on their probabilities for the other 20%.
 
     Returns (test predictions, meta coefficients per base model).
@@ -313,12 +324,12 @@ def stack_models(train: DataFrame, test: DataFrame, features: list[str], base=("
 
     def base_probs(df: DataFrame, fitted: dict) -> DataFrame:
         out = df.select("email_id", "label")
-        for name, model in fitted.items():
-            p = _p1(model.transform(df)).select("email_id", F.col("probability_1").alias(f"p_{name}"))
-            out = out.join(p, "email_id")
+        for name in base:
+            scored = knn_scores(inner, df, features) if name == "knn" else _p1(fitted[name].transform(df)).withColumn("probability", F.col("probability_1"))
+            out = out.join(scored.select("email_id", F.col("probability").alias(f"p_{name}")), "email_id")
         return out
 
-    fitted = {name: fit_pipeline(feature_pipeline(features, name), inner) for name in base}
+    fitted = {name: fit_pipeline(feature_pipeline(features, name), inner) for name in base if name != "knn"}
     cols = [f"p_{n}" for n in base]
     meta = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), LogisticRegression(labelCol="label")]).fit(
         base_probs(hold, fitted)
