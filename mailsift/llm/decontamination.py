@@ -1,16 +1,16 @@
 """Finding benchmark items in documents, even with other numbers, names or units.
 
 Texts are first turned into templates: numbers, names inside a sentence and units after a number
-become typed placeholders. Windows of neighbouring template words are hashed, and documents meet
-benchmark items on equal hashes. What stood in the placeholders is then compared: in a re-parameterised copy, each value of
-the item always corresponds to the same value of the document. A document is contaminated if it
-holds at least half of an item's windows in this consistent way.
+become typed placeholders. Short windows of neighbouring template words are hashed, and documents meet benchmark
+items on equal hashes. They only serve to find candidates: there, the item is laid beside the document and the words that
+align are counted, so a changed, added or missing word costs no more than itself. What stood in the placeholders is
+compared, too: in a re-parameterised copy, each value of the item always corresponds to the same value of the document.
 
-Only half of an item's windows, the ones fewest items share, are used to find candidates. A document
-with at least half of all windows must hold one of them, so nothing is missed and stock phrases do
-not pair every document with every item.
+``coverage`` is the share of an item's runs of eight words that would fit into the words found. A document is contaminated
+from one half on. It is a candidate if it holds an eighth of an item's short windows, which is certain as long as no
+more than about every fifth word was changed.
 
-Null and empty texts hold nothing. Items of fewer words than a window are too short to be recognised. Repeated rows
+Null and empty texts hold nothing. Items of fewer than eight words are too short to be recognised. Repeated rows
 are reported for each row. Empty tables give empty results.
 """
 
@@ -28,7 +28,10 @@ from mailsift.llm.bitmaps import key_bitmap, maybe_present
 from mailsift.llm.staging import staged
 from mailsift.llm.words import hash_words, windows
 
-WINDOW, COVERAGE = 8, 0.5
+#: Words that a copy must have at least, and the share of an item that makes a document contaminated.
+LEAST, COVERAGE = 8, 0.5
+#: Words of the windows that find candidates, and how far from such a window words are compared.
+WINDOW, REACH = 4, 8
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 #: Words that are units of measure when they follow a number.
 UNITS = """mm cm m km in ft yd mi mile miles inch inches foot feet metre metres meter meters g kg mg lb lbs oz pound pounds
@@ -39,7 +42,7 @@ _units = np.unique(hash_words(UNITS).hashes)
 HITS = T.StructType(
     [
         T.StructField("hashes", T.ArrayType(T.LongType())),
-        T.StructField("places", T.ArrayType(T.IntegerType())),
+        T.StructField("codes", T.ArrayType(T.LongType())),
         T.StructField("slots", T.ArrayType(T.LongType())),
     ]
 )
@@ -63,15 +66,27 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def _found(text: str | None, bitmap: np.ndarray | None) -> dict[str, np.ndarray] | None:
     codes, slots = template(text)
     hashes = windows(codes, WINDOW).view(np.int64)
-    places = np.arange(len(hashes)) if bitmap is None else np.flatnonzero(maybe_present(bitmap, hashes))
-    if not len(places):
-        return None
-    inside = slots[places[:, None] + np.arange(WINDOW)].view(np.int64)
-    return {"hashes": hashes[places], "places": places.astype(np.int32), "slots": inside.ravel()}
+    if bitmap is None:
+        if len(codes) < LEAST:
+            return None
+    else:
+        places = np.flatnonzero(maybe_present(bitmap, hashes))
+        close = np.diff(places) <= REACH
+        places = places[np.concatenate([close, [False]]) | np.concatenate([[False], close])] if len(places) else places
+        if not len(places):
+            return None
+        # Only the stretches around the windows are kept, with a code between them that no word has.
+        edges = np.zeros(len(codes) + 1, np.int64)
+        np.add.at(edges, np.maximum(places - REACH, 0), 1)
+        np.add.at(edges, np.minimum(places + WINDOW + REACH, len(codes)), -1)
+        near = np.cumsum(edges[:-1]) > 0
+        kept = near | np.concatenate([[False], near[:-1]])
+        codes, slots, hashes = np.where(near, codes, np.uint64(0))[kept], np.where(near, slots, np.uint64(0))[kept], hashes[places]
+    return {"hashes": np.unique(hashes), "codes": codes.view(np.int64), "slots": slots.view(np.int64)}
 
 
 def template_windows(texts: DataFrame, text: str, name: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Add a struct of window hashes, places and slot values; null if there are none (in the bitmap)."""
+    """Add a struct of window hashes, template words and slot values; null if no windows are (in the bitmap)."""
 
     @F.pandas_udf(HITS)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -82,23 +97,57 @@ def template_windows(texts: DataFrame, text: str, name: str, bitmap: np.ndarray
     return texts.withColumn(name, found(F.col(text)))
 
 
+def _meetings(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all equal windows of two templates."""
+    ours, theirs = windows(left, WINDOW), windows(right, WINDOW)
+    order = np.argsort(theirs, kind="stable")
+    low, high = (np.searchsorted(theirs[order], ours, side) for side in ("left", "right"))
+    i = np.repeat(np.arange(len(ours)), high - low)
+    starts = np.cumsum(high - low) - (high - low)
+    return i, order[np.arange(len(i)) - starts[i] + low[i]]
+
+
+def _aligned(codes: np.ndarray, wanted: np.ndarray, shifts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each item word its place in one copy, or -1. The shifts with the most equal windows choose first."""
+    found = np.full(len(wanted), -1)
+    values, counts = np.unique(shifts, return_counts=True)
+    for shift in values[np.argsort(-counts, kind="stable")]:
+        starts, edges = places[shifts == shift], np.zeros(len(wanted) + 1, np.int64)
+        np.add.at(edges, np.maximum(starts - REACH, 0), 1)
+        np.add.at(edges, np.minimum(starts + WINDOW + REACH, len(wanted)), -1)
+        own = np.flatnonzero((np.cumsum(edges[:-1]) > 0) & (found < 0))
+        own = own[(own + shift >= 0) & (own + shift < len(codes))]
+        own = own[(codes[own + shift] == wanted[own]) & ~np.isin(own + shift, found)]
+        found[own] = own + shift
+        if (found >= 0).all():
+            break
+    return found
+
+
+def _consistent(found: np.ndarray, doc: dict, item: dict) -> np.ndarray:
+    """Which item words a copy holds; none if a value of the item corresponds to several of the copy."""
+    held = found >= 0
+    values = np.asarray(item["slots"])
+    filled = np.flatnonzero(held & (values != 0))
+    pairs = set(zip(values[filled].tolist(), np.asarray(doc["slots"])[found[filled]].tolist()))
+    return held & (len(pairs) == len({a for a, _ in pairs}))
+
+
 def coverage(doc: dict, item: dict) -> float:
-    """Share of an item's windows that a document holds with consistent slot values."""
-    theirs: dict[int, list[int]] = {}
-    for i, h in enumerate(item["hashes"]):
-        theirs.setdefault(h, []).append(i)
-    slots = np.asarray(item["slots"]).reshape(-1, WINDOW)
-    own = np.asarray(doc["slots"]).reshape(-1, WINDOW)
-    aligned: dict[int, list[tuple[int, int]]] = {}
-    for i, (h, place) in enumerate(zip(doc["hashes"], doc["places"])):
-        for j in theirs.get(h, ()):
-            aligned.setdefault(int(place) - j, []).append((i, j))
-    held: set[int] = set()
-    for matches in aligned.values():
-        pairs = {(int(a), int(b)) for i, j in matches for a, b in zip(slots[j], own[i]) if a}
-        if len(pairs) == len({a for a, _ in pairs}):
-            held.update(j for _, j in matches)
-    return len(held) / max(len(item["hashes"]), 1)
+    """Share of an item that a document holds, in one or several pieces, with consistent slot values."""
+    codes, wanted = (np.asarray(x["codes"], np.int64).view(np.uint64) for x in (doc, item))
+    i, places = _meetings(codes, wanted)
+    order = np.argsort(i - places, kind="stable")
+    shifts, places = (i - places)[order], places[order]
+    held = np.zeros(len(wanted), bool)
+    # Added and missing words move the rest of a copy a little; a larger step begins another copy.
+    bounds = [0, *(np.flatnonzero(np.diff(shifts) > REACH) + 1), len(shifts)]
+    for start, end in zip(bounds, bounds[1:]):
+        if end - start > 1:
+            piece = _consistent(_aligned(codes, wanted, shifts[start:end], places[start:end]), doc, item)
+            if piece.sum() >= LEAST:
+                held |= piece
+    return max(int(held.sum()) - LEAST + 1, 0) / (len(wanted) - LEAST + 1)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -118,14 +167,8 @@ def find_contamination(
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     hits = staged(template_windows(rows, "text", "windows", bitmap).drop("text").filter("windows.hashes is not null"), "template-hits")
 
-    shared = parts.groupBy("hash").agg(F.countDistinct("item_row").alias("items"))
-    ranked = parts.join(shared, "hash").groupBy("item_row").agg(
-        F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("items", "hash"))).alias("ranked")
-    )
-    # All but ceil(n * COVERAGE) - 1 windows: whoever holds the share needed holds one of these.
-    enough = F.col("n") - F.ceil(F.col("n") * COVERAGE).cast("int") + 1
-    anchors = ranked.select("item_row", F.explode(F.array_distinct(F.slice("ranked", 1, enough)["hash"])).alias("hash"))
-    met = hits.select("row", F.explode(F.array_distinct("windows.hashes")).alias("hash")).join(anchors, "hash").select("row", "item_row").distinct()
+    met = hits.select("row", F.explode("windows.hashes").alias("hash")).join(parts, "hash").groupBy("row", "item_row")
+    met = met.agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n")).filter("shared >= greatest(least(n, 2), n div 8)").select("row", "item_row")
     judged = met.join(hits, "row").join(items, "item_row").withColumn("coverage", _coverage("windows", "item_windows"))
     return judged.filter(F.col("coverage") >= COVERAGE).select(F.col("key").alias(key), F.col("item").alias(item), "coverage")
 

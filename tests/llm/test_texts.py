@@ -100,6 +100,17 @@ def test_contamination_finds_changed_numbers_and_names(spark):
     assert decontamination.remove_contaminated(docs, bench).count() == 4
 
 
+def test_contamination_finds_edited_copies(spark):
+    item = "the river carries more water in spring than in autumn since snow melts on the high slopes above its long valley"
+    changed = item.replace("carries", "holds").replace("autumn", "winter").replace("high", "steep")
+    added = item.replace("in spring", "during every spring").replace("the high", "high").replace("its long", "its very long")
+    other = "the river is long and in spring the snow melts but nobody lives on the slopes above the lake these days"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_contamination(table(spark, [f"so {changed} as said", added, other, item]), bench).collect()
+    assert sorted(r.doc_id for r in found) == [0, 1, 3]
+    assert {r.coverage for r in found if r.doc_id == 3} == {1.0}
+
+
 def test_secrets_copied_widely_are_examples(spark):
     # Invented credentials.
     example, own = "password=sampleSample123", 'token = "q8Zr51LmXw09TbVc"'
