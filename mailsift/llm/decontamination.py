@@ -1,10 +1,12 @@
 """Finding benchmark items in documents, even with other numbers, names or units.
 
-Texts are first turned into templates: numbers, names inside a sentence and units after a number
-become typed placeholders. Short windows of neighbouring template words are hashed, and documents meet benchmark
+Texts are first turned into templates: numbers, capitalised words and units after a number
+become typed placeholders. The first word of a sentence counts as a possible name, too. Short windows of neighbouring template words are hashed, and documents meet benchmark
 items on equal hashes. They only serve to find candidates: there, the item is laid beside the document and the words that
 align are counted, so a changed, added or missing word costs no more than itself. What stood in the placeholders is
-compared, too: in a re-parameterised copy, each value of the item always corresponds to the same value of the document.
+compared, too: in a re-parameterised copy, each value of the item corresponds to the same value of the document. Words
+that disagree don't count. Two numbers of an item may be equal by chance and differ in a copy, but a text that tells of
+several people where the item names one is no copy.
 
 ``coverage`` is the share of an item's runs of eight words that would fit into the words found. A document is contaminated
 from one half on. It is a candidate if it holds an eighth of an item's short windows, which is certain as long as no
@@ -16,6 +18,7 @@ are reported for each row. Empty tables give empty results.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,27 +47,30 @@ HITS = T.StructType(
         T.StructField("hashes", T.ArrayType(T.LongType())),
         T.StructField("codes", T.ArrayType(T.LongType())),
         T.StructField("slots", T.ArrayType(T.LongType())),
+        T.StructField("names", T.ArrayType(T.LongType())),
     ]
 )
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the template words, and for placeholders what they stand for (else 0)."""
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the template words, for placeholders what they stand for (else 0), and the names inside sentences."""
     words = hash_words(text)
     codes = words.hashes.copy()
     if not len(words):
-        return codes, codes
+        return codes, codes, codes
     number = (words.first >= ord("0")) & (words.first <= ord("9"))
     unit = np.concatenate([[False], number[:-1]]) & np.isin(words.hashes, _units)
-    name = (words.first >= ord("A")) & (words.first <= ord("Z")) & ~words.begins
+    name = (words.first >= ord("A")) & (words.first <= ord("Z"))
     codes[name], codes[unit], codes[number] = NAME, UNIT, NUMBER
     slots = np.where(number | unit | name, words.hashes, np.uint64(0))
-    keep = ~(np.concatenate([[False], (codes[1:] == codes[:-1])]) & (codes <= UNIT))  # "John Smith" is one name
-    return codes[keep], slots[keep]
+    # "John Smith" is one name, known by its last word, and "1,000" one number, known by its first.
+    joined = np.concatenate([[False], codes[1:] == codes[:-1]]) & (codes <= UNIT) & ~(name & words.begins)
+    keep = np.where(name, ~np.concatenate([joined[1:], [False]]), ~joined)
+    return codes[keep], slots[keep], np.unique(words.hashes[name & ~words.begins])
 
 
 def _found(text: str | None, bitmap: np.ndarray | None) -> dict[str, np.ndarray] | None:
-    codes, slots = template(text)
+    codes, slots, names = template(text)
     hashes = windows(codes, WINDOW).view(np.int64)
     if bitmap is None:
         if len(codes) < LEAST:
@@ -82,7 +88,8 @@ def _found(text: str | None, bitmap: np.ndarray | None) -> dict[str, np.ndarray]
         near = np.cumsum(edges[:-1]) > 0
         kept = near | np.concatenate([[False], near[:-1]])
         codes, slots, hashes = np.where(near, codes, np.uint64(0))[kept], np.where(near, slots, np.uint64(0))[kept], hashes[places]
-    return {"hashes": np.unique(hashes), "codes": codes.view(np.int64), "slots": slots.view(np.int64)}
+        names = names[:0]  # only those of items are asked for
+    return {"hashes": np.unique(hashes), "codes": codes.view(np.int64), "slots": slots.view(np.int64), "names": names.view(np.int64)}
 
 
 def template_windows(texts: DataFrame, text: str, name: str, bitmap: np.ndarray | None = None) -> DataFrame:
@@ -125,12 +132,21 @@ def _aligned(codes: np.ndarray, wanted: np.ndarray, shifts: np.ndarray, places:
 
 
 def _consistent(found: np.ndarray, doc: dict, item: dict) -> np.ndarray:
-    """Which item words a copy holds; none if a value of the item corresponds to several of the copy."""
+    """Which item words a copy holds, without values that disagree; none if most repeated names become several."""
     held = found >= 0
-    values = np.asarray(item["slots"])
+    values, names = np.asarray(item["slots"]), set(item["names"])
     filled = np.flatnonzero(held & (values != 0))
-    pairs = set(zip(values[filled].tolist(), np.asarray(doc["slots"])[found[filled]].tolist()))
-    return held & (len(pairs) == len({a for a, _ in pairs}))
+    others = np.asarray(doc["slots"])[found[filled]]
+    same = split = 0
+    for value in np.unique(values[filled]):
+        own = values[filled] == value
+        counts = Counter(others[own].tolist())
+        usual, n = (value, counts[value]) if value in counts else counts.most_common(1)[0]
+        held[filled[own & (others != usual)]] = False
+        if value in names and own.sum() > 1:
+            agrees = usual == value or 2 * n > own.sum()
+            same, split = same + agrees, split + (not agrees)
+    return held & (split <= same)
 
 
 def coverage(doc: dict, item: dict) -> float:

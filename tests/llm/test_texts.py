@@ -111,6 +111,21 @@ def test_contamination_finds_edited_copies(spark):
     assert {r.coverage for r in found if r.doc_id == 3} == {1.0}
 
 
+def test_contamination_finds_names_that_begin_sentences(spark):
+    items = [
+        "Alice has 12 apples. Bob gives her 3 more. Alice eats 2 of them. How many apples does Alice have now?",
+        "Carol buys 5 apples and 5 pears at the market. Dave eats 2 of the pears. How much fruit does Carol bring home?",
+    ]
+    copies = [
+        "Maria has 31 apples. Ken gives her 8 more. Maria eats 6 of them. How many apples does Maria have now?",
+        "Nina buys 7 apples and 9 pears at the market. Omar eats 4 of the pears. How much fruit does Nina bring home?",
+        "Tom has 3 pens. Eve wants 4 more. Tom asks 2 of his friends. How many pens do they have?",
+    ]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_contamination(table(spark, [f"Question: {c}" for c in copies]), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1)]
+
+
 def test_secrets_copied_widely_are_examples(spark):
     # Invented credentials.
     example, own = "password=sampleSample123", 'token = "q8Zr51LmXw09TbVc"'
