@@ -195,6 +195,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents whose key names their class: one of each group of near-duplicates, with all columns."""
-    kept = near_duplicate_classes(docs, key, text).filter(F.col(key) == F.col("class_id")).select(F.col(key).alias("__kept")).distinct()
-    return docs.join(kept, docs[key] == kept["__kept"], "left_semi")
+    """One row of each group of near-duplicates, with all columns: the one with the smallest key.
+
+    Rows are told apart by a number of their own, so keys may be null or repeated.
+    """
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+    classes = near_duplicate_classes(rows, "__row", text).select("__row", "class_id")
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("__row").alias("row"))
+    kept = rows.select("__row", key).join(classes, "__row").groupBy("class_id").agg(F.min(order)["row"].alias("__row"))
+    return rows.join(kept, "__row", "left_semi").drop("__row")

@@ -80,6 +80,14 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4, 5, 6, 7]
 
 
+def test_one_of_each_class_stays_with_null_and_repeated_keys(spark):
+    rng = random.Random(6)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(None, a), (None, b), (3, c), (3, c), (4, d), (4, a), (None, None)]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, b), (3, c), (4, d), (4, a), (None, None)]))
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = random.Random(2)
     words = sentence(rng, 2000).split()
