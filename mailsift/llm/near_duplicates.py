@@ -9,7 +9,9 @@ with a probability equal to their weighted Jaccard similarity.
 Documents that agree in a whole band of coordinates are candidates. Exact copies are set aside
 first. In each band, every member is compared with one centre on its full shingles; where classes still meet in a band,
 their members are compared with a few other centres, drawn anew, until a round finds nothing. So the work
-grows with the documents, not with the square of a group's size.
+grows with the documents, not with the square of a group's size. What then still shares a band but no class, such as
+texts around the same boilerplate, is settled exactly: two similar texts must share one of their rarest shingles,
+and all that do are compared.
 
 Null texts and texts without words have no shingles and are alone in their class. Texts of fewer than five
 words form one shingle. Repeated rows are copies of each other. Classes are named by their smallest row key.
@@ -123,6 +125,47 @@ def _mixed(nodes: pd.Series) -> pd.Series:
     return pd.Series(mix(nodes.to_numpy(np.int64).view(np.uint64)).view(np.int64))
 
 
+def _rarest_shared(sets: DataFrame) -> DataFrame:
+    """Pairs of a ``node`` and a ``centre`` of different roots, among them all that are similar.
+
+    Of two similar sets, the rarest shingles have one in common: of the larger set as many as it may have beyond the smaller
+    one, of the smaller set as many as it may lack. Any order of the shingles will do, so rarity is counted in slots.
+    """
+    slots = 1 << 20
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch["shingles"]), np.uint32)
+            total += np.bincount(found % slots, minlength=slots)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "n": total[used]})
+
+    counts = sets.select("shingles").mapInPandas(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(slots, np.int64)
+    often[counts["slot"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+
+    @F.pandas_udf("array<long>")
+    def rarest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            out = []
+            for packed in batch:
+                own = np.frombuffer(packed, np.uint32)
+                order = np.lexsort((own, often[own % slots]))
+                out.append(own[order[: len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-6)) + 1]].astype(np.int64))
+            yield pd.Series(out, dtype=object)
+
+    size = (F.length("shingles") / 4).cast("int").alias("size")
+    rare = staged(sets.select("node", "root", size, F.posexplode(rarest("shingles")).alias("place", "shingle")), "rare-shingles")
+    several = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("shingle")
+    rare = rare.join(several, "shingle", "left_semi")
+    lacking = F.col("size") - F.ceil(F.col("size") * (2 * SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+    small = rare.filter(F.col("place") <= lacking).select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size")))
+    fits = (F.col("other_size") <= F.col("size")) & (F.col("other_size") >= F.col("size") * SIMILARITY - 1e-6)
+    met = rare.join(small, "shingle").filter(fits & (F.col("root") != F.col("other_root")))
+    return met.select("node", "root", F.struct(F.col("other_node").alias("node"), F.col("other_root").alias("root")).alias("centre"))
+
+
 def _draws(turn: int) -> list[Column]:
     """Centres of a band: the smallest member at first, later some members drawn at random."""
     member = F.struct("node", "root")
@@ -159,14 +202,18 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     tested = docs.sparkSession.createDataFrame([], "a long, b long")
     roots = None
-    turn = 0
+    turn, last = 0, False
     while True:
         placed = members.withColumn("root", F.col("node"))
         if roots is not None:
             placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         centres = placed.groupBy("band").agg(F.array(*_draws(turn)).alias("centres"), F.min("root").alias("low"), F.max("root").alias("high"))
         centres = centres.filter("low < high").select("band", F.explode(F.array_distinct("centres")).alias("centre"))
-        pairs = placed.join(centres, "band").filter("root <> centre.root")
+        if last:
+            apart = placed.join(centres.select("band").distinct(), "band", "left_semi").select("node", "root").distinct()
+            pairs = _rarest_shared(staged(sets.join(apart, "node"), "sets-apart"))
+        else:
+            pairs = placed.join(centres, "band").filter("root <> centre.root")
         left_first = F.col("node") > F.col("centre.node")
         pairs = pairs.select(
             F.greatest("node", "centre.node").alias("a"),
@@ -181,10 +228,14 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         found = judged.filter("near").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
         tested = tested.union(judged.select("a", "b"))
         turn += 1
-        if found.isEmpty():
+        if not found.isEmpty():
+            merged = connected_components(found)
+            roots = merged if roots is None else staged(_moved(roots, merged), "roots")
+        elif not last:
+            last = True
+            continue
+        if last:
             break
-        merged = connected_components(found)
-        roots = merged if roots is None else staged(_moved(roots, merged), "roots")
 
     named = signed.join(copies, "copy", "left").select("node", F.coalesce("first", "node").alias("exact_copy_of"))
     if roots is not None:

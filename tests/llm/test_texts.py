@@ -80,6 +80,17 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4, 5, 6, 7]
 
 
+def test_near_duplicates_within_a_boilerplate_family(spark):
+    rng = random.Random(7)
+    boilerplate = sentence(rng, 260, 10**6)
+    own = [sentence(rng, 40, 10**6) for _ in range(1000)]
+    partners = {1000 + i: 100 + 40 * i for i in range(20)}
+    texts = [f"{boilerplate} {words}" for words in own]
+    texts += [f"{boilerplate} {' '.join(own[i].split()[:12])} {sentence(rng, 27, 10**6)}" for i in partners.values()]
+    rows = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: partners.get(i, i) for i in range(1020)}
+
+
 def test_one_of_each_class_stays_with_null_and_repeated_keys(spark):
     rng = random.Random(6)
     a, b, c, d = (sentence(rng, 60) for _ in range(4))
