@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm import (
+    alignment,
     decontamination,
     near_duplicates,
     neighbours,
     quality,
     repeated_text,
+    resampling,
     resharding,
     secrets,
     sentence_pieces,
+    simhash,
     token_counts,
     toxicity,
 )
@@ -93,3 +96,18 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that repeat elsewhere in strings of 400 bytes or more, and a digest of the rest."""
     return repeated_text.removal_report(_table(spark, folder, "documents"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary correspond in every document."""
+    return alignment.alignment_report(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document among those whose SimHash fingerprints differ in at most four bits."""
+    return simhash.simhash_components(_table(spark, folder, "documents"))
