@@ -2,7 +2,7 @@
 
 Both tokenizers encode each whole text. Where a token of either one ends at the same byte and both next tokens begin
 with a space, the text falls apart into windows that can be aligned on their own. Such windows are mostly single words and
-recur all the time, so their alignments are remembered by the ids on both sides.
+recur all the time, so each block of texts aligns a window once and remembers it by the ids on both sides.
 
 Inside a window, tokens that share bytes are linked, and shared ends cut them into groups. The counts of
 linked id pairs over the whole corpus say which ids correspond, for example to carry embeddings from one vocabulary over
@@ -18,9 +18,9 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,9 @@ from mailsift.llm.staging import staged
 
 SPACE = "▁"
 #: Characters of text whose distinct pairs are looked up together, and characters encoded at once.
-BLOCK, PART = 1 << 22, 1 << 17
-#: Tokens of the longest window worth remembering.
-LONGEST = 24
+BLOCK, PART = 1 << 20, 1 << 17
+#: Marks ids of the second tokenizer where both stand together.
+SECOND = np.uint32(1 << 31)
 #: How byte-level vocabularies of this kind split a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _between_words = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
@@ -55,40 +55,16 @@ class Vocabulary:
     """The bytes of each token."""
 
     spelled: list[bytes]
-    sizes: list[int] = field(init=False)
     size: np.ndarray = field(init=False)
     spaced: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        self.sizes = [len(s) for s in self.spelled]
-        self.size = np.array(self.sizes, dtype=np.int64)
+        self.size = np.array([len(s) for s in self.spelled], dtype=np.int64)
         self.spaced = np.array([s[:1] == b" " for s in self.spelled])
 
-    def word_starts(self, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that begin with a space: their places in the sequence, and their byte offsets."""
-        own = np.array(ids, dtype=np.int64)
-        place = np.flatnonzero(self.spaced[own])
-        return place, (np.cumsum(self.size[own]) - self.size[own])[place]
-
-
-def align_window(a: tuple[int, ...], b: tuple[int, ...], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links of two token sequences over the same bytes, as ids, and how many tokens of either one stand before each shared end."""
-    links, shared, i, j = [], [], 0, 0
-    ahead = sizes_a[a[0]] - sizes_b[b[0]]  # bytes by which the current token of a ends after that of b
-    while True:
-        links.append((a[i], b[j]))
-        if ahead < 0:
-            i += 1
-            ahead += sizes_a[a[i]]
-        elif ahead > 0:
-            j += 1
-            ahead -= sizes_b[b[j]]
-        else:
-            i, j = i + 1, j + 1
-            shared.append((i, j))
-            if i == len(a) or j == len(b):
-                return links, shared
-            ahead = sizes_a[a[i]] - sizes_b[b[j]]
+    def ends(self, ids: np.ndarray) -> np.ndarray:
+        """Byte offsets at which the tokens of a sequence end."""
+        return np.cumsum(self.size[ids])
 
 
 class Aligner:
@@ -106,6 +82,8 @@ class Aligner:
         self.pieces_tokenizer = model = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.b = Vocabulary([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)])
+        # Ids as text, with each character that may follow them.
+        self.shown = {mark: [f"{i}{mark}" for i in range(max(len(spelled), len(pieces)))] for mark in ",|;\n"}
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of a text by either tokenizer; none if they don't spell it out again."""
@@ -119,18 +97,6 @@ class Aligner:
                 return [], []
         return a, b
 
-    def windows(self, a: list[int], b: list[int]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
-        """Neighbouring stretches of both sequences over the same bytes, cut before tokens that begin with a space."""
-        if not a:
-            return
-        (place_a, start_a), (place_b, start_b) = self.a.word_starts(a), self.b.word_starts(b)
-        met = np.searchsorted(start_a, start_b[1:])
-        shared = start_a[np.minimum(met, len(start_a) - 1)] == start_b[1:]
-        at_a = at_b = 0
-        for i, j in zip([*place_a[met[shared]].tolist(), len(a)], [*place_b[1:][shared].tolist(), len(b)]):
-            yield tuple(a[at_a:i]), tuple(b[at_b:j])
-            at_a, at_b = i, j
-
 
 def _parts(text: str) -> list[str]:
     """A text in parts of a bounded length, without the space between two words at each cut."""
@@ -141,57 +107,104 @@ def _parts(text: str) -> list[str]:
     return [*parts, text] if text else parts
 
 
-def _shown(a: tuple[int, ...], b: tuple[int, ...], shared: list[tuple[int, int]]) -> str:
-    """Groups as text: ids of either side, then a bar, then those of the other side."""
-    if len(shared) == 1:
-        return f"{','.join(map(str, a))}|{','.join(map(str, b))}"
-    edges = zip([(0, 0), *shared], shared)
-    return ";".join([f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for (i, j), (k, m) in edges])
-
-
-class BlockAlignment:
-    """Documents of one block of text, with their links as numbers of the block's distinct id pairs."""
-
-    columns = ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")
-
-    def __init__(self, aligner: Aligner):
-        self.aligner = aligner
-        self.known: dict = {}
-        self.pairs: dict[tuple[int, int], int] = {}
-        self.links: list[bytes] = []
-        self.rows: list[tuple] = []
-
-    def _window(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[str, bytes]:
-        a, b = window
-        links, shared = align_window(a, b, self.aligner.a.sizes, self.aligner.b.sizes)
-        pairs = self.pairs
-        numbers = array("I", [pairs.setdefault(pair, len(pairs)) for pair in links])
-        found = _shown(a, b, shared), numbers.tobytes()
-        if len(a) + len(b) <= LONGEST:
-            self.known[window] = found
-        return found
-
-    def add(self, text: str | None) -> None:
-        a, b = self.aligner.encode(text)
-        known = self.known
-        found = [known.get(w) or self._window(w) for w in self.aligner.windows(a, b)]
-        groups, links = ";".join([f[0] for f in found]).encode(), b"".join([f[1] for f in found])
-        digest = hashlib.sha256(groups).hexdigest() if a else ""
-        self.rows.append((len(a), len(b), groups.count(b"|"), len(links) // 4, digest))
-        self.links.append(links)
-
-    def row(self, block: int, keys: pa.Array) -> dict[str, pa.Array]:
-        packed = b"".join(self.links)
-        counts = np.bincount(np.frombuffer(packed, "<u4"), minlength=len(self.pairs))
-        listed = {name: list(values) for name, values in zip(self.columns, zip(*self.rows))}
-        return {
-            "block": pa.array([block], pa.int64()),
-            "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
-            **{name: pa.array([values], pa.list_(pa.string() if name == "groups_sha256" else pa.int64())) for name, values in listed.items()},
-            "links": pa.array([zstandard.ZstdCompressor(level=1).compress(packed)], pa.binary()),
-            "pairs": pa.array([[a << 32 | b for a, b in self.pairs]], pa.list_(pa.int64())),
-            "counts": pa.array([counts.tolist()], pa.list_(pa.int64())),
-        }
+def _interleaved(a: np.ndarray, b: np.ndarray, stretch_a: np.ndarray, stretch_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of two sequences in a joint one, in which each stretch has the tokens of ``a`` before those of ``b``."""
+    stretches = int(stretch_a[-1]) + 1
+    before_a = np.concatenate([[0], np.cumsum(np.bincount(stretch_a, minlength=stretches))])
+    before_b = np.concatenate([[0], np.cumsum(np.bincount(stretch_b, minlength=stretches))])
+    return np.arange(len(a)) + before_b[stretch_a], np.arange(len(b)) + before_a[stretch_b + 1]
+
+
+def _windows(aligner: Aligner, a: np.ndarray, b: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Windows of two token sequences over the same bytes, as packed ids of both sides, and the byte offsets at which they begin."""
+    ends_a, ends_b = aligner.a.ends(a), aligner.b.ends(b)
+    starts_a, starts_b = ((ends - own.size[ids])[own.spaced[ids]] for own, ids, ends in ((aligner.a, a, ends_a), (aligner.b, b, ends_b)))
+    met = np.minimum(np.searchsorted(starts_a, starts_b), len(starts_a) - 1)
+    cuts = starts_b[starts_a[met] == starts_b]
+    window_a, window_b = (np.searchsorted(cuts, ends) - 1 for ends in (ends_a, ends_b))
+    place_a, place_b = _interleaved(a, b, window_a, window_b)
+    joint = np.empty(len(a) + len(b), "<u4")
+    joint[place_a], joint[place_b] = a, b | SECOND
+    size = np.bincount(window_a, minlength=len(cuts)) + np.bincount(window_b, minlength=len(cuts))
+    edges = (4 * np.concatenate([[0], np.cumsum(size)])).tolist()
+    packed = joint.tobytes()
+    return [packed[i:j] for i, j in zip(edges, edges[1:])], cuts
+
+
+@dataclass
+class WindowAlignments:
+    """Alignments of distinct windows: groups as text, and linked id pairs as numbers in ``pairs``."""
+
+    groups: list[str]
+    links: np.ndarray
+    first_link: np.ndarray
+    pairs: np.ndarray
+
+
+def align_windows(aligner: Aligner, windows: list[bytes]) -> WindowAlignments:
+    """Align each window once: every stretch between two neighbouring token ends, of either side, is shared by one pair of tokens."""
+    joint = np.frombuffer(b"".join(windows), "<u4")
+    window = np.repeat(np.arange(len(windows)), [len(w) // 4 for w in windows])
+    second = joint >= SECOND
+    a, b, window_a = joint[~second].astype(np.int64), (joint[second] ^ SECOND).astype(np.int64), window[~second]
+    ends_a, ends_b = aligner.a.ends(a), aligner.b.ends(b)
+    ends = np.union1d(ends_a, ends_b)
+    own_a, own_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+    pairs, links = np.unique(a[own_a] << 32 | b[own_b], return_inverse=True)
+    shared = ends[ends_a[own_a] == ends_b[own_b]]
+    group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+    place_a, place_b = _interleaved(a, b, group_a, group_b)
+    last_a, last_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
+    last_of_window = np.diff(window[second], append=-1) != 0
+    text = np.empty(len(joint), object)
+    shown = aligner.shown
+    for place, ids, marks in ((place_a, a, ((~last_a, ","), (last_a, "|"))), (place_b, b, ((~last_b, ","), (last_b & ~last_of_window, ";"), (last_of_window, "\n")))):
+        for chosen, mark in marks:
+            text[place[chosen]] = [shown[mark][i] for i in ids[chosen].tolist()]
+    first_link = np.searchsorted(window_a[own_a], np.arange(len(windows) + 1))
+    return WindowAlignments("".join(text).split("\n"), links.astype("<u4"), first_link, pairs)
+
+
+COLUMNS = ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")
+
+
+def align_block(aligner: Aligner, texts: list[str | None]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
+    """What is known of each text, the links of all texts as numbers, and the distinct pairs that these stand for."""
+    encoded = [aligner.encode(t) for t in texts]
+    n_a, n_b = ([len(e[side]) for e in encoded] for side in (0, 1))
+    out = {"n_a": n_a, "n_b": n_b}
+    if not any(n_a):
+        return out | dict.fromkeys(("n_groups", "n_links"), [0] * len(texts)) | {"groups_sha256": [""] * len(texts)}, np.zeros(0, "<u4"), np.zeros(0, np.int64)
+    a, b = (np.fromiter(chain.from_iterable(e[side] for e in encoded), np.int64, sum(n)) for side, n in ((0, n_a), (1, n_b)))
+    del encoded
+    windows, cuts = _windows(aligner, a, b)  # each text begins with a space, and so with a window
+    known: dict[bytes, int] = {}
+    number = np.array([known.setdefault(w, len(known)) for w in windows])
+    found = align_windows(aligner, list(known))
+    size = np.diff(found.first_link)[number]
+    ends = np.cumsum(size)
+    links = found.links[np.arange(ends[-1]) + np.repeat(found.first_link[number] - (ends - size), size)]
+    text_ends = np.concatenate([[0], aligner.a.ends(a)])[np.concatenate([[0], np.cumsum(n_a)])]
+    edges = np.searchsorted(cuts, text_ends)
+    out["n_links"] = np.diff(np.concatenate([[0], ends])[edges]).tolist()
+    out["n_groups"], out["groups_sha256"] = [], []
+    numbers, edges = number.tolist(), edges.tolist()
+    for i, j in zip(edges, edges[1:]):
+        groups = ";".join([found.groups[k] for k in numbers[i:j]]).encode()
+        out["n_groups"].append(groups.count(b"|"))
+        out["groups_sha256"].append(hashlib.sha256(groups).hexdigest() if groups else "")
+    return out, links, found.pairs
+
+
+def _block_row(aligner: Aligner, block: int, keys: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
+    known, links, pairs = align_block(aligner, texts)
+    row = {"block": pa.array([block], pa.int64()), "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)}
+    for name in COLUMNS:
+        row[name] = pa.array([known[name]], pa.list_(pa.string() if name == "groups_sha256" else pa.int64()))
+    row["links"] = pa.array([zstandard.ZstdCompressor(level=1).compress(links.tobytes())], pa.binary())
+    row["pairs"] = pa.array([pairs], pa.list_(pa.int64()))
+    row["counts"] = pa.array([np.bincount(links, minlength=len(pairs))], pa.list_(pa.int64()))
+    return pa.RecordBatch.from_pydict(row)
 
 
 def _aligned_blocks(docs: DataFrame, byte_model: str, piece_model: str, key: str, text: str) -> DataFrame:
@@ -203,14 +216,13 @@ def _aligned_blocks(docs: DataFrame, byte_model: str, piece_model: str, key: str
         aligner, block = Aligner(*models), TaskContext.get().partitionId() << 32
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
-            own, first, held = BlockAlignment(aligner), 0, 0
-            for i in range(len(texts)):
-                value = texts[i].as_py()
-                own.add(value)
-                held += len(value or "")
+            own, first, held = [], 0, 0
+            for i, text in enumerate(texts):
+                own.append(text.as_py())
+                held += len(own[-1] or "")
                 if held >= BLOCK or i == len(texts) - 1:
-                    yield pa.RecordBatch.from_pydict(own.row(block, keys[first : i + 1]))
-                    own, first, held, block = BlockAlignment(aligner), i + 1, 0, block + 1
+                    yield _block_row(aligner, block, keys[first : i + 1], own)
+                    own, first, held, block = [], i + 1, 0, block + 1
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"block long, keys array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, links binary, pairs array<long>, counts array<long>"
@@ -250,12 +262,12 @@ def alignment_report(docs: DataFrame, byte_model: str, piece_model: str, key: st
                     best[place] = answers.field("best").to_numpy(zero_copy_only=False)
                 links = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["links"].as_py()), "<u4")
                 ends = np.cumsum(row["n_links"].values.to_numpy())
-                out = {key: row["keys"].values, **{name: row[name].values for name in BlockAlignment.columns}}
+                out = {key: row["keys"].values, **{name: row[name].values for name in COLUMNS}}
                 for name, of_pair in (("n_best", best), ("count_sum", count)):
                     total = np.concatenate([[0], np.cumsum(of_pair[links])])
                     out[name] = pa.array(np.diff(total[ends], prepend=0), pa.int64())
                 yield pa.RecordBatch.from_pydict(out)
 
-    columns = blocks.select("block", "keys", *BlockAlignment.columns, "links").join(answers, "block", "left").drop("block")
+    columns = blocks.select("block", "keys", *COLUMNS, "links").join(answers, "block", "left").drop("block")
     schema = f"`{key}` {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long"
     return columns.mapInArrow(summed, schema)

@@ -7,8 +7,7 @@ Equal fingerprints are one entry. The join places all of them into binary tries
 pair carries the bits in which its two prefixes differ, and is dropped as soon as they exceed the error
 budget. To spread the walk over a cluster, the bits are cut into blocks, a few more than there are errors
 allowed. Some blocks of two linked fingerprints must then be equal, so there is one trie for each choice of equal blocks, which stand
-first: below that prefix, subtrees are independent and are dealt to tasks by it. The number of blocks grows with the
-number of fingerprints, so subtrees stay small; every choice finds the same links.
+first: below that prefix, subtrees are independent and are dealt to tasks by it.
 
 A first walk with a budget of one bit joins dense clusters. The walk with the whole budget then skips pairs of nodes whose fingerprints are
 all in the same component already, so thousands of copies with small edits don't meet each other one by one. Each task
@@ -34,6 +33,9 @@ from mailsift.llm.components import connected_components
 from mailsift.llm.staging import staged
 
 SHINGLE, SEED, ERRORS = 4, 42, 4
+#: Blocks that the 64 bits are cut into. With two more than errors, linked fingerprints have 21 bits in common in one of 15 tries,
+#: and even of a billion fingerprints only some 500 share them by chance.
+BLOCKS = 6
 #: Shingles whose bits are counted at once.
 PART = 1 << 16
 #: Fingerprints that a task gets on average, and at most from one of its two slices.
@@ -67,15 +69,7 @@ def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(np.array([fingerprint(t) for t in texts], dtype=np.uint64).view(np.int64))
 
 
-def block_count(entries: int, errors: int = ERRORS) -> int:
-    """Blocks to cut the bits into, so that few fingerprints agree in all but ``errors`` of them by chance."""
-    blocks = errors + 1
-    while blocks < 2 * errors and entries >> (64 * (blocks - errors) // blocks) > 32:
-        blocks += 1
-    return blocks
-
-
-def tries(blocks: int, errors: int = ERRORS) -> list[int]:
+def tries(blocks: int = BLOCKS, errors: int = ERRORS) -> list[int]:
     """One mask for each choice of the blocks that two linked fingerprints have in common."""
     edges = [64 * i // blocks for i in range(blocks + 1)]
     parts = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
@@ -171,10 +165,13 @@ def trie_links(entries: np.ndarray, mask: int, errors: int = ERRORS) -> tuple[np
     return entries[linked], entries[root[linked]]
 
 
-def fingerprint_links(entries: DataFrame, errors: int = ERRORS) -> DataFrame:
-    """Links ``a``-``b`` that join all distinct fingerprints ``print`` within ``errors`` bits of each other."""
+def fingerprint_links(entries: DataFrame, errors: int = ERRORS, blocks: int = BLOCKS) -> DataFrame:
+    """Links ``a``-``b`` that join all distinct fingerprints ``print`` within ``errors`` bits of each other.
+
+    ``blocks`` must exceed ``errors``; any number finds the same links.
+    """
     n = entries.count()
-    masks = tries(block_count(n, errors), errors)
+    masks = tries(blocks, errors)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     prefixes = F.transform(F.array(*map(F.lit, signed)), lambda m: F.col("print").bitwiseAND(m))
     dealt = entries.select("print", F.posexplode(prefixes).alias("trie", "prefix"))
