@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import json
 import math
-import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -22,8 +23,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import (
-    CountVectorizer,
     IDF,
+    CountVectorizer,
+    ElementwiseProduct,
     NGram,
     Normalizer,
     RegexTokenizer,
@@ -32,11 +34,12 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.evaluation import positive_metrics, roc_auc
-from mailsift.session import work_dir
+from mailsift.operators.search import neighbour_votes
 
 MODELS = ["logistic", "random_forest", "boosted_trees", "gaussian_nb", "knn"]
 
@@ -67,9 +70,16 @@ def feature_pipeline(features: list[str], name: str, params: dict | None = None,
     return Pipeline(stages=stages)
 
 
-def fit_pipeline(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit a pipeline; ``C`` of a logistic model weighs the summed loss, while Spark averages it over the rows."""
+def fit_pipeline(pipeline: Pipeline, train: DataFrame, balanced: bool = False) -> PipelineModel:
+    """Fit a pipeline; ``C`` of a logistic model weighs the summed loss, while Spark averages it over the rows.
+
+    ``balanced`` gives both classes the same total weight.
+    """
     last = pipeline.getStages()[-1]
+    if balanced:
+        share = train.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0] or 0.0
+        train = train.withColumn("_weight", F.when(F.col("label") == 1, 0.5 / max(share, 1e-9)).otherwise(0.5 / max(1 - share, 1e-9)))
+        last.setWeightCol("_weight")
     if isinstance(last, LogisticRegression):
         last.setRegParam(last.getRegParam() / max(train.count(), 1))
     return pipeline.fit(train)
@@ -79,22 +89,37 @@ def _p1(df: DataFrame) -> DataFrame:
     return df.withColumn("probability_1", vector_to_array("probability")[1])
 
 
-def fit_score(train: DataFrame, test: DataFrame, features: list[str], name: str, params=None, scale: bool = True):
-    """Fit ``name`` on ``train`` and return (model, test rows with spam probability and 0/1 prediction)."""
-    model = fit_pipeline(feature_pipeline(features, name, params, scale), train)
-    scored = _p1(model.transform(test)).select(
+def fit_models(train: DataFrame, features: list[str], names, params: dict[str, dict] | None = None) -> dict[str, PipelineModel]:
+    """Fit several models at once; their many short jobs share the cluster."""
+    names = list(names)
+    pipelines = [feature_pipeline(features, name, (params or {}).get(name)) for name in names]
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        fits = [pool.submit(inheritable_thread_target(train.sparkSession)(fit_pipeline), pipeline, train) for pipeline in pipelines]
+        return {name: fit.result() for name, fit in zip(names, fits)}
+
+
+def score_model(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Rows with spam probability and 0/1 prediction."""
+    return _p1(model.transform(df)).select(
         "email_id", "label", F.col("probability_1").alias("probability"),
         (F.col("probability_1") >= 0.5).cast("int").alias("predicted"),
     )
-    return model, scored
 
 
-def knn_scores(train: DataFrame, test: DataFrame, features: list[str], k: int = 5, max_train: int = 20_000) -> DataFrame:
-    """Distance-weighted vote of the exact ``k`` nearest labelled rows on standard-scaled features.
+def fit_score(train: DataFrame, test: DataFrame, features: list[str], name: str, params=None, scale: bool = True, balanced: bool = False):
+    """Fit ``name`` on ``train`` and return (model, test rows with spam probability and 0/1 prediction)."""
+    model = fit_pipeline(feature_pipeline(features, name, params, scale), train, balanced)
+    return model, score_model(model, test)
+
+
+def knn_scores(
+    train: DataFrame, test: DataFrame, features: list[str], k: int = 5, weights: str = "distance", metric: str = "euclidean", max_train: int = 20_000
+) -> DataFrame:
+    """Vote of the exact ``k`` nearest labelled rows on standard-scaled features.
 
-    The model is the training rows themselves, so their number is bounded: beyond ``max_train`` rows, those with the
-    smallest hashes of their id serve as the labelled set. Every test row is compared with
-    all of them, in blocks inside each task. Missing features count as the training mean.
+    ``weights`` is ``distance`` or ``uniform``, ``metric`` is ``euclidean`` or ``manhattan``. The model is the training rows themselves,
+    so their number is bounded: beyond ``max_train`` rows, those with the smallest hashes of their id serve as the labelled set. Every test row is
+    compared with all of them, in blocks inside each task. Missing features count as the training mean.
     """
     values = F.array(*[F.col(c).cast("double") for c in features])
     known = train.select("label", values.alias("x")).orderBy(F.xxhash64("email_id"), "email_id").limit(max_train).toPandas()
@@ -106,33 +131,26 @@ def knn_scores(train: DataFrame, test: DataFrame, features: list[str], k: int =
     spread = points.std(axis=0)
     spread[spread == 0] = 1.0
     points /= spread
-    near = min(k, len(points))
 
     @F.pandas_udf("double")
     def vote(rows: pd.Series) -> pd.Series:
         x = np.array(rows.tolist(), float).reshape(-1, len(mean))
         x = (np.where(np.isfinite(x), x, mean) - mean) / spread
-        out = []
-        for at in range(0, len(x) if near else 0, 256):
-            block = x[at : at + 256]
-            apart = (block * block).sum(axis=1)[:, None] + (points * points).sum(axis=1) - 2 * block @ points.T
-            closest = np.argpartition(apart, near - 1, axis=1)[:, :near]
-            weights = 1 / (np.sqrt(((block[:, None] - points[closest]) ** 2).sum(axis=2)) + 1e-9)
-            out.append((weights * labels[closest]).sum(axis=1) / weights.sum(axis=1))
-        return pd.Series(np.concatenate(out) if out else np.zeros(len(x)))
+        return pd.Series(neighbour_votes(points, labels, x, metric, [(k, weights)])[k, weights])
 
     scored = test.select("email_id", "label", vote(values).alias("probability"))
     return scored.select("*", (F.col("probability") >= 0.5).cast("int").alias("predicted"))
 
 
-def train_classifiers(train: DataFrame, test: DataFrame, features: list[str], models=MODELS) -> tuple[DataFrame, dict]:
-    """Fit each model on train and score test: ``(model, email_id, probability, predicted)`` plus fitted models."""
-    parts, fitted = [], {}
+def train_classifiers(train: DataFrame, test: DataFrame, features: list[str], models=MODELS, params: dict[str, dict] | None = None) -> tuple[DataFrame, dict]:
+    """Fit each model on train and score test: ``(model, email_id, probability, predicted)`` plus fitted models.
+
+    ``params`` holds the parameters of each model that has others than the defaults.
+    """
+    parts, params = [], params or {}
+    fitted = fit_models(train, features, [name for name in models if name != "knn"], params)
     for name in models:
-        if name == "knn":
-            scored = knn_scores(train, test, features)
-        else:
-            fitted[name], scored = fit_score(train, test, features, name)
+        scored = knn_scores(train, test, features, **params.get(name, {})) if name == "knn" else score_model(fitted[name], test)
         parts.append(scored.withColumn("model", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
@@ -159,16 +177,23 @@ def majority_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
 # --- text models ------------------------------------------------------------------------------------
 
 
-def text_pipeline(vocab: int = 5000, text_col: str = "text", numeric: list[str] | None = None, model: str = "logistic", params=None) -> Pipeline:
-    """Tokens of 2+ word characters, their adjacent pairs, TF-IDF over a capped vocabulary, L2 rows, classifier."""
+def fit_text(train: DataFrame, vocab: int = 5000, text_col: str = "text", numeric: list[str] | None = None, model: str = "logistic", params=None) -> PipelineModel:
+    """Fit a classifier on TF-IDF of words of 2+ characters and their adjacent pairs, over a capped vocabulary, with rows of length 1.
+
+    A term in ``df`` of ``n`` messages weighs ``ln((1 + n) / (1 + df)) + 1`` for each time it occurs.
+    """
+    counts = Pipeline(
+        stages=[
+            RegexTokenizer(inputCol=text_col, outputCol="_tok", pattern=r"(?U)\b\w\w+\b", gaps=False, toLowercase=True),
+            NGram(n=2, inputCol="_tok", outputCol="_bi"),
+            SQLTransformer(statement="SELECT *, concat(_tok, _bi) AS _terms FROM __THIS__"),
+            CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab),
+        ]
+    ).fit(train)
+    counted = counts.transform(train)
+    rarity = IDF(inputCol="_tf", outputCol="_idf").fit(counted).idf.toArray() + 1
     stages = [
-        RegexTokenizer(inputCol=text_col, outputCol="_tok", pattern=r"(?U)\b\w\w+\b", gaps=False, toLowercase=True),
-        NGram(n=2, inputCol="_tok", outputCol="_bi"),
-    ]
-    stages.append(SQLTransformer(statement="SELECT *, concat(_tok, _bi) AS _terms FROM __THIS__"))
-    stages += [
-        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
+        ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_text", p=2.0),
     ]
     if numeric:
@@ -180,7 +205,7 @@ def text_pipeline(vocab: int = 5000, text_col: str = "text", numeric: list[str]
     else:
         stages.append(SQLTransformer(statement="SELECT *, _text AS features FROM __THIS__"))
     stages.append(estimator(model, params))
-    return Pipeline(stages=stages)
+    return PipelineModel(stages=[*counts.stages, *fit_pipeline(Pipeline(stages=stages), counted).stages])
 
 
 def score_text(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -232,89 +257,17 @@ def multinomial_nb_tfidf(train_w: DataFrame, test_w: DataFrame, train_labels: Da
     return out.select("email_id", prob.alias("probability"), (prob > 0.5).cast("int").alias("predicted"))
 
 
-# --- search and stacking ------------------------------------------------------------------------------
-
-# Search spaces of the tuned models.
-SEARCH_SPACES = {
-    "logistic": {"C": [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]},
-    "random_forest": {
-        "numTrees": [50, 100, 200, 300],
-        "maxDepth": [10, 20, 30],
-        "minInstancesPerNode": [1, 2, 4],
-        "featureSubsetStrategy": ["sqrt", "log2"],
-    },
-    "boosted_trees": {
-        "maxIter": [50, 100, 200],
-        "maxDepth": [3, 5, 7],
-        "stepSize": [0.01, 0.05, 0.1],
-        "subsamplingRate": [0.8, 0.9, 1.0],
-    },
-}
-
-
-def stratified_folds(df: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
-    """Fold number 0..k-1 per row, dealt round-robin by a seeded hash rank within each label."""
-    from mailsift.operators.splits import _hash_rank
-
-    ranked = _hash_rank(df.select("email_id", "label"), "email_id", "label", seed)
-    return df.join(ranked.select("email_id", ((F.col("_r") - 1) % k).cast("int").alias("fold")), "email_id")
+# --- stacking --------------------------------------------------------------------------------------
 
 
-def tune_hyperparameters(
-    train: DataFrame, features: list[str], draws: int = 20, folds: int = 3, seed: int = 42, models=None, parallelism: int = 8
-) -> DataFrame:
-    """Random search on positive-class F1 with stratified folds: ``(model, draw, params, cv_f1, best)``.
-
-    Each model's draws become the parameter maps of one ``CrossValidator`` over
-    a fixed stratified fold column, so fold fits run in parallel on the cluster
-    and repeated draws are fitted once.
-    """
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator
-
-    rng = random.Random(seed)
-    data = stratified_folds(train, folds, seed).select("label", "fold", *features)
-    # Written once, so that the partitions of the many small fits follow the data and not the plan before.
-    path = work_dir(train.sparkSession, "folds")
-    data.write.parquet(path)
-    data = train.sparkSession.read.parquet(path).cache()
-    fitted_rows = max(data.count() * (folds - 1) / folds, 1)
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="fMeasureByLabel", metricLabel=1.0)
-    rows = []
-    for name in models or list(SEARCH_SPACES):
-        space = SEARCH_SPACES[name]
-        drawn = [{k: rng.choice(v) for k, v in sorted(space.items())} for _ in range(draws)]
-        keys = list(dict.fromkeys(json.dumps(d, sort_keys=True) for d in drawn))
-        pipe = feature_pipeline(features, name)
-        est = pipe.getStages()[-1]
-        maps = []
-        for key in keys:
-            params = json.loads(key)
-            if name == "logistic":
-                c = params.pop("C")
-                params["regParam"] = 1.0 / (c * fitted_rows)
-            maps.append({est.getParam(k): v for k, v in params.items()})
-        cv = CrossValidator(
-            estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold", parallelism=parallelism, seed=seed
-        )
-        scores = dict(zip(keys, cv.fit(data).avgMetrics))
-        for d, params in enumerate(drawn):
-            key = json.dumps(params, sort_keys=True)
-            rows.append((name, d, key, float(scores[key])))
-    data.unpersist()
-    best = {}
-    for name, d, key, f1 in rows:
-        if name not in best or f1 > best[name][1]:
-            best[name] = (d, f1)
-    out = [(n, d, k, f1, int(best[n][0] == d)) for n, d, k, f1 in rows]
-    return train.sparkSession.createDataFrame(out, "model string, draw int, params string, cv_f1 double, best int")
-
-
-def stack_models(train: DataFrame, test: DataFrame, features: list[str], base=tuple(MODELS), seed: int = 42):
+def stack_models(
+    train: DataFrame, test: DataFrame, features: list[str], base=tuple(MODELS), seed: int = 42, params: dict[str, dict] | None = None
+) -> tuple[DataFrame, DataFrame, dict]:
     """Base models refitted on 80% of train; a logistic meta-model on their probabilities for the other 20%.
 
-    Returns (test predictions, meta coefficients per base model).
+    Returns test predictions, meta coefficients per base model, and the fitted models with the meta-model as ``stacking``.
     """
+    params = params or {}
     from mailsift.operators.splits import _hash_rank
 
     ranked = _hash_rank(train.select("email_id", "label"), "email_id", "label", seed)
@@ -325,11 +278,12 @@ def stack_models(train: DataFrame, test: DataFrame, features: list[str], base=tu
     def base_probs(df: DataFrame, fitted: dict) -> DataFrame:
         out = df.select("email_id", "label")
         for name in base:
-            scored = knn_scores(inner, df, features) if name == "knn" else _p1(fitted[name].transform(df)).withColumn("probability", F.col("probability_1"))
+            scored = knn_scores(inner, df, features, **params.get("knn", {})) if name == "knn" else _p1(fitted[name].transform(df)).withColumn("probability", F.col("probability_1"))
             out = out.join(scored.select("email_id", F.col("probability").alias(f"p_{name}")), "email_id")
         return out
 
-    fitted = {name: fit_pipeline(feature_pipeline(features, name), inner) for name in base if name != "knn"}
+    inner = inner.cache()
+    fitted = fit_models(inner, features, [name for name in base if name != "knn"], params)
     cols = [f"p_{n}" for n in base]
     meta = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), LogisticRegression(labelCol="label")]).fit(
         base_probs(hold, fitted)
@@ -340,7 +294,16 @@ def stack_models(train: DataFrame, test: DataFrame, features: list[str], base=tu
     lr = meta.stages[-1]
     coefs = [(n, float(c)) for n, c in zip(base, lr.coefficients.toArray().tolist())] + [("intercept", float(lr.intercept))]
     coef_df = train.sparkSession.createDataFrame(coefs, "base_model string, coefficient double")
-    return scored, coef_df
+    return scored, coef_df, fitted | {"stacking": meta}
+
+
+def save_models(fitted: dict[str, PipelineModel], rows: DataFrame, params: dict[str, dict], path: str) -> None:
+    """Save what scoring needs: fitted pipelines by name, the parameters, and the labelled rows that neighbours and the majority rest on."""
+    for name, model in fitted.items():
+        model.write().save(f"{path}/{name}")
+    rows.write.parquet(f"{path}/labelled_rows")
+    texts = [(name, json.dumps(own, sort_keys=True)) for name, own in params.items()]
+    rows.sparkSession.createDataFrame(texts, "model string, params string").write.parquet(f"{path}/parameters")
 
 
 def feature_importance(fitted: dict, features: list[str], groups: DataFrame | None = None) -> DataFrame:

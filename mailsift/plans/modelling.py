@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import calendar, evaluation, graph, history, models, splits, text
+from mailsift.operators import calendar, evaluation, graph, history, models, search, splits, text
 from mailsift.plans.jobs import messages
 from mailsift.session import work_dir
 from mailsift.sources.tables import read_table
@@ -94,7 +94,7 @@ def train_text_classifier(spark, root):
     train, test = _text_frames(spark, root)
     parts = []
     for variant, numeric in (("text", None), ("text_numeric", FEATURES)):
-        model = models.fit_pipeline(models.text_pipeline(numeric=numeric), train)
+        model = models.fit_text(train, numeric=numeric)
         parts.append(models.score_text(model, test).withColumn("variant", F.lit(variant)))
     return parts[0].unionByName(parts[1]).select("variant", "email_id", "probability", "predicted")
 
@@ -102,7 +102,7 @@ def train_text_classifier(spark, root):
 def indicative_terms(spark, root):
     """The terms with the highest and lowest text-classifier coefficients."""
     train, _ = _text_frames(spark, root)
-    return models.indicative_terms(models.fit_pipeline(models.text_pipeline(), train))
+    return models.indicative_terms(models.fit_text(train))
 
 
 def cross_corpus_eval(spark, root):
@@ -110,7 +110,7 @@ def cross_corpus_eval(spark, root):
     from mailsift.sources.sms import sms_labels
 
     train, test = _text_frames(spark, root)
-    model = models.fit_pipeline(models.text_pipeline(), train)
+    model = models.fit_text(train)
     sms = sms_labels(read_table(spark, root, "sms_corpus")).select(
         F.col("line_no").alias("email_id"), "label", F.coalesce(F.col("text"), F.lit("")).alias("text")
     )
@@ -143,13 +143,13 @@ def train_multinomial_nb(spark, root):
 def tune_hyperparameters(spark, root):
     """Random search with 3-fold cross-validation on positive-class F1 per model."""
     _, train, _ = labelled_meta(spark, root)
-    return models.tune_hyperparameters(train, FEATURES)
+    return search.tune_hyperparameters(train, FEATURES)
 
 
 def stack_models(spark, root):
     """Base models stacked under a logistic meta-model on held-out probabilities."""
     _, train, test = labelled_meta(spark, root)
-    pred, coefs = models.stack_models(train, test, FEATURES)
+    pred, coefs, _ = models.stack_models(train, test, FEATURES)
     coefs.write.mode("errorifexists").parquet(f"{work_dir(spark, 'stacking')}/meta_coefficients")
     return pred.select("email_id", "probability", "predicted")
 
@@ -330,7 +330,7 @@ def preprocessing_ablation(spark, root):
 def _nb_f1(df: DataFrame) -> float:
     train = df.filter(F.col("split") == "train")
     test = df.filter(F.col("split") == "test")
-    model = models.text_pipeline(model="multinomial_nb").fit(train)
+    model = models.fit_text(train, model="multinomial_nb")
     sc = models.score_text(model, test).select(
         F.lit("nb").alias("model"), F.col("predicted").alias("predicted_label"), F.col("label").alias("true_label")
     )
@@ -361,16 +361,20 @@ def train_and_compare_models(spark, root):
                 best, best_f1 = feats, f1
         selected += [f for f in (best or []) if f not in selected]
     data.select("email_id", "label", "split", *selected).write.parquet(f"{out}/selected_features")
-    pred, fitted = models.train_classifiers(train, test, selected)
-    stack, _ = models.stack_models(train, test, selected)
+    tuned = search.tune_hyperparameters(train, selected)
+    tuned.write.parquet(f"{out}/search")
+    params = search.best_parameters(tuned)
+    pred, fitted = models.train_classifiers(train, test, selected, params=params)
+    stack, _, stacked = models.stack_models(train, test, selected, params=params)
     allp = (
         models.majority_baseline(train, test)
         .unionByName(pred)
         .unionByName(stack.withColumn("model", F.lit("stacking")).select("model", "email_id", "label", "probability", "predicted"))
     )
     board = models.leaderboard_rows(allp).select("model", "accuracy", "precision", "recall", "f1", "auc", "rank")
-    best_name = board.filter(F.col("rank") == 1).first()["model"]
-    if best_name in fitted:
-        fitted[best_name].write().save(f"{out}/best_model")
     board.write.parquet(f"{out}/leaderboard")
-    return spark.read.parquet(f"{out}/leaderboard")
+    board = spark.read.parquet(f"{out}/leaderboard")
+    best = board.filter(F.col("rank") == 1).first()["model"]
+    winner = stacked if best == "stacking" else {best: fitted[best]} if best in fitted else {}
+    models.save_models(winner, train.select("email_id", "label", *selected), params, f"{out}/best_model")
+    return board
