@@ -23,9 +23,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import (
-    IDF,
     CountVectorizer,
     ElementwiseProduct,
+    IDF,
     NGram,
     Normalizer,
     RegexTokenizer,

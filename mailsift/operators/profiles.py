@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.history import epoch_micros
 from mailsift.operators.ordering import MESSAGE_ORDER, running_totals
+from mailsift.operators.quantiles import exact_quantiles
+from mailsift.session import cut_lineage
 
 MINUTE_US = 60_000_000.0
 HOUR_US = 3_600_000_000.0
@@ -24,8 +26,9 @@ DAY_US = 86_400_000_000.0
 FREQUENCY_COLUMNS = ["max_5", "max_60", "p95_5", "var_5", "spikiness_5", "concentration_1hr"]
 
 
-def _median(col, approx: bool):
-    return F.percentile_approx(col, 0.5, 10000) if approx else F.percentile(col, 0.5)
+def _medians(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Exact median of a column per sender; senders without a value are left out."""
+    return exact_quantiles(df, ["sender"], value, [0.5]).select("sender", F.col("quantiles")[0].alias(name))
 
 
 def sender_sequence(m: DataFrame) -> DataFrame:
@@ -215,7 +218,7 @@ def sender_sessions(seq: DataFrame, gap: float = 60.0) -> DataFrame:
     )
 
 
-def sender_bursts(seq: DataFrame, burst_gap: float = 15.0, campaign_gap: float = 30.0, approx: bool = False) -> DataFrame:
+def sender_bursts(seq: DataFrame, burst_gap: float = 15.0, campaign_gap: float = 30.0) -> DataFrame:
     """Bursts (gap <= 15 min) and campaigns (gap <= 30 min) of 2+ messages, flags and an adaptive score."""
     b = _runs(seq, burst_gap, "bid").filter(F.col("size") >= 2)
     c = _runs(seq, campaign_gap, "cid").filter(F.col("size") >= 2)
@@ -230,10 +233,10 @@ def sender_bursts(seq: DataFrame, burst_gap: float = 15.0, campaign_gap: float =
         F.count(F.lit(1)).alias("campaign_count"), F.max("size").alias("max_campaign_size")
     )
     med = seq.groupBy("sender").agg(
-        _median(F.col("gap"), approx).alias("_med"),
         F.first("n").alias("n"),
         ((F.max("us") - F.min("us")) / MINUTE_US).alias("span_min"),
     )
+    med = med.join(_medians(seq, "gap", "_med"), "sender", "left")
     thr = seq.join(med.select("sender", "_med"), "sender").withColumn(
         "_thr", F.least(F.greatest(F.col("_med") / 2.0, F.lit(5.0)), F.lit(30.0))
     )
@@ -318,13 +321,10 @@ def sender_velocity(seq: DataFrame, window_min: float = 30.0) -> DataFrame:
     )
 
 
-def sender_irregularity(seq: DataFrame, approx: bool = False) -> DataFrame:
+def sender_irregularity(seq: DataFrame) -> DataFrame:
     """Jitter, median absolute deviation, rhythm breaks and burstiness of gaps."""
     gaps = seq.filter(F.col("gap").isNotNull()).select("sender", "pos", "n", "gap")
-    med = gaps.groupBy("sender").agg(_median(F.col("gap"), approx).alias("_med"))
-    mad = gaps.join(med, "sender").groupBy("sender").agg(
-        _median(F.abs(F.col("gap") - F.col("_med")), approx).alias("mad")
-    )
+    mad = _medians(gaps.join(_medians(gaps, "gap", "_med"), "sender").select("sender", F.abs(F.col("gap") - F.col("_med")).alias("_off")), "_off", "mad")
     prev = _shifted(gaps, -1, ["gap"], "_prev")
     pairs = gaps.join(prev, ["sender", "pos"])
     g, p = F.col("gap"), F.col("gap_prev")
@@ -470,23 +470,27 @@ def sender_frequency_profile(seq: DataFrame, windows=(1, 5, 15, 30, 60)) -> Data
     return st.unionByName(single)
 
 
-def sender_profile(m: DataFrame, cal: DataFrame, approx: bool = False) -> DataFrame:
-    """One wide row per sender joining the profile tables (all keyed and partitioned by sender)."""
+def sender_profile(m: DataFrame, cal: DataFrame) -> DataFrame:
+    """One wide row per sender joining the profile tables (all keyed and partitioned by sender).
+
+    Each table is settled before the join, so nothing is computed again when the profile is read more than once.
+    """
     seq = sender_sequence(m).persist()
     parts = [
         sender_summary(m),
         sender_peak_volume(m),
         sender_interarrival(seq),
         sender_rhythm(cal),
-        sender_bursts(seq, approx=approx),
+        sender_bursts(seq),
         sender_sessions(seq).select(
             "sender", "sessions", F.col("mean_size").alias("session_mean_size"), F.col("max_length_min").alias("session_max_length")
         ),
-        sender_irregularity(seq, approx=approx),
+        sender_velocity(seq),
+        sender_irregularity(seq),
         sender_lifecycle(seq),
         sender_frequency_profile(seq).select("sender", *FREQUENCY_COLUMNS),
     ]
-    out = parts[0]
-    for p in parts[1:]:
+    out, *rest = map(cut_lineage, parts)
+    for p in rest:
         out = out.join(p, "sender", "left")
     return out

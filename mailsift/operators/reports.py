@@ -2,9 +2,8 @@
 
 Wide summaries are single-pass aggregates (partial aggregation on every
 executor, one small row at the end) rather than unpivot-then-group plans that
-would funnel each column through one task. Exact percentiles interpolate
-linearly between order statistics; pass ``approx=True`` for sketches on very
-large inputs.
+would funnel each column through one task. Exact quantiles come from counts of distinct values and interpolate
+linearly between order statistics.
 """
 
 from __future__ import annotations
@@ -15,42 +14,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.ordering import running_totals
+from mailsift.operators.quantiles import exact_quantiles
+from mailsift.operators.splits import long_features
 
 
-def _pct(col, q, approx: bool):
-    return F.percentile_approx(col, q, 10000) if approx else F.percentile(col, q)
-
-
-def profile_columns(df: DataFrame, cols: list[str], approx: bool = False) -> DataFrame:
+def profile_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: nulls, distinct, non-zero, mean, sample std, min, quartiles, max."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [
             F.count_if(x.isNull()).alias(f"n{i}"),
-            F.countDistinct(x).alias(f"d{i}"),
             F.count_if(x != 0).alias(f"z{i}"),
             F.avg(x).alias(f"m{i}"),
             F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"),
-            _pct(x, 0.25, approx).alias(f"q1{i}"),
-            _pct(x, 0.5, approx).alias(f"q2{i}"),
-            _pct(x, 0.75, approx).alias(f"q3{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
     row = df.agg(*aggs).first()
+    found = exact_quantiles(long_features(df.select(*cols), cols, []), ["feature"], "value", [0.25, 0.5, 0.75])
+    known = {r["feature"]: (r["distinct_values"], r["quantiles"]) for r in found.collect()}  # one row for each column
     data = [
         (
             c,
             row[f"n{i}"],
-            row[f"d{i}"],
+            known.get(c, (0, None))[0],
             row[f"z{i}"],
             row[f"m{i}"],
             row[f"s{i}"],
             row[f"lo{i}"],
-            None if row[f"q1{i}"] is None else float(row[f"q1{i}"]),
-            None if row[f"q2{i}"] is None else float(row[f"q2{i}"]),
-            None if row[f"q3{i}"] is None else float(row[f"q3{i}"]),
+            *(known[c][1] if c in known else (None, None, None)),
             row[f"hi{i}"],
         )
         for i, c in enumerate(cols)
@@ -175,26 +168,29 @@ def temporal_concentration(cal: DataFrame, band_years: int = 5, k: int = 5) -> D
     return parts.unionByName(top).select("kind", "key", F.col("messages").cast("long"), "share")
 
 
-def sender_volume_report(summary: DataFrame, approx: bool = False) -> DataFrame:
+def sender_volume_report(summary: DataFrame) -> DataFrame:
+    """Per sender class: senders, and mean, median and most messages, with the share of single-use senders."""
     cls = F.when(F.col("is_spammer") == 1, "spammer").otherwise("legit").alias("sender_class")
-    return summary.groupBy(cls).agg(
+    classed = summary.select(cls, "messages")
+    medians = exact_quantiles(classed, ["sender_class"], "messages", [0.5]).select("sender_class", F.col("quantiles")[0].alias("median_messages"))
+    report = classed.groupBy("sender_class").agg(
         F.count(F.lit(1)).alias("senders"),
         F.avg("messages").alias("mean_messages"),
-        _pct(F.col("messages"), 0.5, approx).cast("double").alias("median_messages"),
         F.max("messages").cast("long").alias("max_messages"),
         F.avg((F.col("messages") == 1).cast("double")).alias("single_use_share"),
     )
+    return report.join(medians, "sender_class").select("sender_class", "senders", "mean_messages", "median_messages", "max_messages", "single_use_share")
 
 
-def gap_report(seq: DataFrame, summary: DataFrame, approx: bool = False) -> DataFrame:
+def gap_report(seq: DataFrame, summary: DataFrame) -> DataFrame:
     """Per sender class: gap count, mean, median, shares under thresholds and counts per band."""
-    gaps = seq.filter(F.col("gap").isNotNull()).join(summary.select("sender", "is_spammer"), "sender")
-    g = F.col("gap")
     cls = F.when(F.col("is_spammer") == 1, "spammer").otherwise("legit").alias("sender_class")
-    return gaps.groupBy(cls).agg(
+    gaps = seq.filter(F.col("gap").isNotNull()).join(summary.select("sender", cls), "sender")
+    g = F.col("gap")
+    medians = exact_quantiles(gaps, ["sender_class"], "gap", [0.5]).select("sender_class", F.col("quantiles")[0].alias("median_gap"))
+    report = gaps.groupBy("sender_class").agg(
         F.count(F.lit(1)).alias("gaps"),
         F.avg(g).alias("mean_gap"),
-        _pct(g, 0.5, approx).cast("double").alias("median_gap"),
         F.avg((g < 1).cast("double")).alias("share_lt1"),
         F.avg((g < 5).cast("double")).alias("share_lt5"),
         F.avg((g < 10).cast("double")).alias("share_lt10"),
@@ -204,6 +200,8 @@ def gap_report(seq: DataFrame, summary: DataFrame, approx: bool = False) -> Data
         F.count_if((g >= 60) & (g < 1440)).alias("band_1_24h"),
         F.count_if((g >= 1440) & (g < 10080)).alias("band_24_168h"),
     )
+    others = [c for c in report.columns if c not in ("sender_class", "gaps", "mean_gap")]
+    return report.join(medians, "sender_class").select("sender_class", "gaps", "mean_gap", "median_gap", *others)
 
 
 def behavior_cohorts(profile: DataFrame) -> DataFrame:
@@ -293,7 +291,7 @@ def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
 def winsorize(df: DataFrame, col: str, q: float = 0.99, by: str = "label") -> DataFrame:
     """Clip a feature at its per-class ``q`` percentile (linear interpolation)."""
-    caps = df.groupBy(by).agg(F.percentile(F.col(col).cast("double"), q).alias("_cap"))
+    caps = exact_quantiles(df, [by], col, [q]).select(by, F.col("quantiles")[0].alias("_cap"))
     return df.join(F.broadcast(caps), by).select(
         "email_id", by, F.least(F.col(col).cast("double"), F.col("_cap")).alias("clipped")
     )
@@ -308,12 +306,15 @@ def compare_classes(df: DataFrame, features: list[str], high: float = 1.2, low:
             xc = F.when(F.col("label") == c, x)
             aggs += [
                 F.avg(xc).alias(f"{tag}_mean{i}"),
-                F.percentile(xc, 0.5).alias(f"{tag}_median{i}"),
                 F.stddev_samp(xc).alias(f"{tag}_std{i}"),
                 F.min(xc).alias(f"{tag}_min{i}"),
                 F.max(xc).alias(f"{tag}_max{i}"),
             ]
-    row = df.agg(*aggs).first()
+    row = df.agg(*aggs).first().asDict()
+    medians = exact_quantiles(long_features(df, features, "label"), ["label", "feature"], "value", [0.5])
+    middle = {(r["label"], r["feature"]): r["quantiles"][0] for r in medians.collect()}  # two rows for each feature
+    for i, f in enumerate(features):
+        row |= {f"spam_median{i}": middle.get((1, f)), f"ham_median{i}": middle.get((0, f))}
     rows = []
     for i, f in enumerate(features):
         vals = {k: row[f"{k}{i}"] for k in (

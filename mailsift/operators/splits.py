@@ -69,10 +69,11 @@ def balanced_sample(m: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     return ranked.filter(F.col("_r") <= n).select("email_id", "label")
 
 
-def long_features(df: DataFrame, features: list[str], id_col: str = "email_id") -> DataFrame:
-    """Unpivot feature columns into ``(id, feature, value DOUBLE)`` rows."""
-    cast = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in features])
-    return cast.unpivot([id_col], features, "feature", "value")
+def long_features(df: DataFrame, features: list[str], id_col: str | list[str] = "email_id") -> DataFrame:
+    """Unpivot feature columns into ``(id, feature, value DOUBLE)`` rows; ``id_col`` may name any number of columns to carry along."""
+    ids = [id_col] if isinstance(id_col, str) else id_col
+    cast = df.select(*ids, *[F.col(c).cast("double").alias(c) for c in features])
+    return cast.unpivot(ids, features, "feature", "value")
 
 
 def scale_features(

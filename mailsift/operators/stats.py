@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.distributions import chi2_sf, kolmogorov_sf, norm_sf, t_two_sided
 from mailsift.operators.ordering import running_totals
+from mailsift.operators.quantiles import exact_quantiles
 from mailsift.operators.splits import long_features
 
 def pearson(a, b):
@@ -113,10 +114,7 @@ def chi_square(df: DataFrame, col: str) -> DataFrame:
 
 def value_counts(df: DataFrame, features: list[str]) -> DataFrame:
     """Long ``(feature, value, c1, c0)``: spam and ham rows per distinct value of each feature."""
-    long = long_features(df.select("email_id", "label", *features), features).join(
-        df.select("email_id", "label"), "email_id"
-    )
-    return long.filter(F.col("value").isNotNull()).groupBy("feature", "value").agg(
+    return long_features(df, features, "label").filter(F.col("value").isNotNull()).groupBy("feature", "value").agg(
         F.sum((F.col("label") == 1).cast("long")).alias("c1"), F.sum((F.col("label") == 0).cast("long")).alias("c0")
     )
 
@@ -219,16 +217,12 @@ def rank_features_auc(df: DataFrame, features: list[str], top: int = 25) -> Data
 def information_value(df: DataFrame, features: list[str], bins: int = 10) -> DataFrame:
     """Weight of evidence and information value over quantile bins (duplicate edges dropped)."""
     qs = [i / bins for i in range(1, bins)]
-    aggs = []
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        aggs += [F.percentile(x, qs).alias(f"e{i}"), F.countDistinct(x).alias(f"k{i}")]
-    row = df.agg(*aggs).first()
-    long = long_features(df.select("email_id", *features), features).join(df.select("email_id", "label"), "email_id")
+    long = long_features(df, features, "label")
+    found = {r["feature"]: r for r in exact_quantiles(long, ["feature"], "value", qs).collect()}  # one row for each feature
     bin_expr = None
-    for i, f in enumerate(features):
-        edges = sorted(set(float(v) for v in row[f"e{i}"]))
-        if row[f"k{i}"] <= 5:
+    for f in features:
+        edges = sorted(set(found[f]["quantiles"])) if f in found else []
+        if f not in found or found[f]["distinct_values"] <= 5:
             b = F.col("value")
         else:
             b = F.lit(0.0)
@@ -346,8 +340,9 @@ def mine_threshold_rules(df: DataFrame, features: list[str], precision: float =
 def complementary_pairs(df: DataFrame, features: list[str], limit: float = 0.5) -> DataFrame:
     """Among spam rows, feature pairs whose above-median flags correlate weakly (|r| < limit)."""
     spam = df.filter(F.col("label") == 1)
-    med = spam.agg(*[F.percentile(F.col(f).cast("double"), 0.5).alias(f) for f in features]).first()
-    flags = spam.select(*[(F.col(f) > F.lit(float(med[f]) if med[f] is not None else 0.0)).cast("double").alias(f) for f in features])
+    medians = exact_quantiles(long_features(spam, features, []), ["feature"], "value", [0.5])
+    med = {r["feature"]: r["quantiles"][0] for r in medians.collect()}  # one row for each feature
+    flags = spam.select(*[(F.col(f) > F.lit(med.get(f, 0.0))).cast("double").alias(f) for f in features])
     names = sorted(features)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
     row = flags.agg(*[pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]).first()
@@ -366,7 +361,8 @@ def shortcut_audit(meta: DataFrame) -> DataFrame:
     L = F.col("text_length").cast("double")
     W = F.col("word_count")
     lab = F.col("label")
-    med = meta.agg(F.percentile(L, 0.5)).first()[0]
+    middle = exact_quantiles(meta.select(F.lit(1).alias("all"), "text_length"), ["all"], "text_length", [0.5]).first()
+    med = middle["quantiles"][0] if middle else None
     row = meta.agg(
         F.avg(F.when(lab == 1, L)).alias("m1"),
         F.avg(F.when(lab == 0, L)).alias("m0"),
