@@ -17,9 +17,9 @@ def key_bitmap(keys: DataFrame, key: Column, bits: int = BITS) -> np.ndarray:
     """Bitmap of 2**bits places with those of all keys set, as 64-bit words (8 MB by default)."""
     place = F.shiftrightunsigned(key, 64 - bits)
     word = F.bit_or(F.expr("shiftleft(1L, int(place & 63))"))
-    rows = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(word.alias("word")).toPandas()
+    rows = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(word.alias("word")).toArrow()
     bitmap = np.zeros(1 << (bits - 6), np.uint64)
-    bitmap[rows["at"].to_numpy(np.int64)] = rows["word"].to_numpy(np.int64).view(np.uint64)
+    bitmap[rows["at"].to_numpy()] = rows["word"].to_numpy().view(np.uint64)
     return bitmap
 
 

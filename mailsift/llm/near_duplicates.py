@@ -141,9 +141,9 @@ def _rarest_shared(sets: DataFrame) -> DataFrame:
         used = np.flatnonzero(total)
         yield pd.DataFrame({"slot": used, "n": total[used]})
 
-    counts = sets.select("shingles").mapInPandas(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = sets.select("shingles").mapInPandas(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     often = np.zeros(slots, np.int64)
-    often[counts["slot"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    often[counts["slot"].to_numpy()] = counts["n"].to_numpy()
 
     @F.pandas_udf("array<long>")
     def rarest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
