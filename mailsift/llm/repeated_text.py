@@ -40,7 +40,7 @@ LENGTH = 400
 PERIOD = 273
 COVER = (0, 1, 3, 7, 15, 31, 63, 90, 116, 127, 136, 181, 194, 204, 233, 238, 255)
 #: Bytes hashed at once, and names sorted together by a worker.
-PART, STRETCH = 1 << 18, 1 << 20
+PART, STRETCH = 1 << 18, 1 << 19
 #: Corpus bytes behind each range of names that one task sorts: of sampled suffixes, and of all near repeats.
 SAMPLED_RANGE, FULL_RANGE = 1 << 25, 1 << 23
 
