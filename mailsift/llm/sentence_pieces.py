@@ -84,6 +84,11 @@ class PieceCodec:
         self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Free what was remembered of earlier texts."""
+        self.pairs.clear()
+        self.known.clear()
+
     def _survives(self, left: int, right: int) -> bool:
         """Whether merging the joined characters of two pieces ends in just these two."""
         a, b = self.names[left], self.names[right]
@@ -190,6 +195,7 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text", ids:
         own = codec(model_path)
         for texts in batches:
             yield pd.Series([own.encode(t).astype(np.int32) for t in texts], dtype=object)
+        own.forget()  # the worker goes on to other tasks
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
