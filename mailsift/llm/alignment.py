@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from mailsift.llm.staging import staged
 
 SPACE = "▁"
-#: Characters of text whose distinct pairs are looked up together, and characters encoded at once.
-BLOCK, PART = 1 << 20, 1 << 17
+#: Characters of text aligned together, characters whose distinct pairs are looked up together, and characters encoded at once.
+BLOCK, GATHERED, PART = 1 << 20, 1 << 23, 1 << 17
 #: Marks ids of the second tokenizer where both stand together.
 SECOND = np.uint32(1 << 31)
 #: How byte-level vocabularies of this kind split a text before merging.
@@ -196,11 +196,16 @@ def align_block(aligner: Aligner, texts: list[str | None]) -> tuple[dict[str, li
     return out, links, found.pairs
 
 
-def _block_row(aligner: Aligner, block: int, keys: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
-    known, links, pairs = align_block(aligner, texts)
+def _block_row(aligner: Aligner, block: int, keys: pa.Array, stretches: list[list[str | None]]) -> pa.RecordBatch:
+    """One row for several stretches of texts, each aligned on its own, with their distinct pairs put together."""
+    aligned = [align_block(aligner, texts) for texts in stretches]
+    pairs, place = np.unique(np.concatenate([own for _, _, own in aligned]), return_inverse=True)
+    first = np.cumsum([0, *(len(own) for _, _, own in aligned)])
+    links = np.concatenate([place[start + own.astype(np.int64)].astype("<u4") for start, (_, own, _) in zip(first, aligned)])
     row = {"block": pa.array([block], pa.int64()), "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)}
     for name in COLUMNS:
-        row[name] = pa.array([known[name]], pa.list_(pa.string() if name == "groups_sha256" else pa.int64()))
+        values = list(chain.from_iterable(known[name] for known, _, _ in aligned))
+        row[name] = pa.array([values], pa.list_(pa.string() if name == "groups_sha256" else pa.int64()))
     row["links"] = pa.array([zstandard.ZstdCompressor(level=1).compress(links.tobytes())], pa.binary())
     row["pairs"] = pa.array([pairs], pa.list_(pa.int64()))
     row["counts"] = pa.array([np.bincount(links, minlength=len(pairs))], pa.list_(pa.int64()))
@@ -216,13 +221,18 @@ def _aligned_blocks(docs: DataFrame, byte_model: str, piece_model: str, key: str
         aligner, block = Aligner(*models), TaskContext.get().partitionId() << 32
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
-            own, first, held = [], 0, 0
+            stretches, first, held, gathered = [[]], 0, 0, 0
             for i, text in enumerate(texts):
-                own.append(text.as_py())
-                held += len(own[-1] or "")
-                if held >= BLOCK or i == len(texts) - 1:
-                    yield _block_row(aligner, block, keys[first : i + 1], own)
-                    own, first, held, block = [], i + 1, 0, block + 1
+                stretches[-1].append(text.as_py())
+                held += len(stretches[-1][-1] or "")
+                last = i == len(texts) - 1
+                if held < BLOCK and not last:
+                    continue
+                gathered, held = gathered + held, 0
+                if gathered >= GATHERED or last:
+                    yield _block_row(aligner, block, keys[first : i + 1], stretches)
+                    stretches, first, gathered, block = [], i + 1, 0, block + 1
+                stretches.append([])
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"block long, keys array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, links binary, pairs array<long>, counts array<long>"

@@ -11,10 +11,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 import xxhash
+import zstandard
 
 from mailsift.llm import alignment, resampling, simhash
 from mailsift.llm.components import connected_components
@@ -124,6 +126,18 @@ def test_alignment_equals_brute_force(spark, models):
     assert {(r.a, r.b): (r["count"], r.best) for r in table} == {pair: (n, n == most[pair[1]]) for pair, n in counts.items()}
 
 
+def test_stretches_share_their_pairs(models):
+    aligner = alignment.Aligner(*(open(m, "rb").read() for m in models))
+    texts = [*random_texts(6, [" the", " Token", "ization", "é", ".", " 12"], 30, 20), None, ""]
+    rows = []
+    for stretches in ([texts], [texts[:7], texts[7:8], texts[8:30], texts[30:]]):
+        row = {k: v[0] for k, v in alignment._block_row(aligner, 0, pa.array(range(len(texts))), stretches).to_pydict().items()}
+        links = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.pop("links")), "<u4")
+        rows.append(row | {"linked": [row["pairs"][i] for i in links]})
+    assert rows[0] == rows[1]
+    assert collections.Counter(rows[0]["linked"]) == dict(zip(rows[0]["pairs"], rows[0]["counts"]))
+
+
 def test_alignment_of_very_long_texts_and_odd_keys(spark, models, monkeypatch):
     text = " ".join(random_texts(3, ["word", "Ab", "x1", "the", " "], 3000, 5))
     aligner = alignment.Aligner(*(open(m, "rb").read() for m in models))
