@@ -189,7 +189,11 @@ def find_contamination(
     return judged.filter(F.col("coverage") >= COVERAGE).select(F.col("key").alias(key), F.col("item").alias(item), "coverage")
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns. Rows with a null key stay."""
-    bad = find_contamination(docs, benchmark, key, text).select(F.col(key).alias("__bad")).distinct()
-    return docs.join(bad, docs[key] == bad["__bad"], "left_anti")
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Rows are told apart by a number of their own, so keys may be null or repeated.
+    """
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "rows-to-decontaminate")
+    bad = find_contamination(rows, benchmark, "__row", text).select("__row").distinct()
+    return rows.join(bad, "__row", "left_anti").select(*docs.columns)

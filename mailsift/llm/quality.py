@@ -131,9 +131,19 @@ def score_quality(docs: DataFrame, model: CompressionModel, text: str = "text",
     return docs.withColumn(name, scored(F.col(text)))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, threshold: float, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Train on the usable labels and add ``score`` and ``predicted``, 1 from ``threshold`` on, to every document."""
+def _trained(docs: DataFrame, labels: DataFrame, usable: Column, key: str, text: str) -> CompressionModel:
     sample = training_sample(docs, labels, "quality", usable, SAMPLE_ROWS, SAMPLE_CHARACTERS, key, text)
     share = labels.filter(usable & F.col("quality").isin(0, 1)).agg(F.avg("quality")).first()[0]
-    scored = score_quality(docs, train_quality(sample, 0.5 if share is None else share), text)
+    return train_quality(sample, 0.5 if share is None else share)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, threshold: float, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Train on the usable labels and add ``score`` and ``predicted``, 1 from ``threshold`` on, to every document."""
+    scored = score_quality(docs, _trained(docs, labels, usable, key, text), text)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, usable: Column, threshold: float, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that score ``threshold`` or more, with their own columns as they were."""
+    scored = score_quality(docs, _trained(docs, labels, usable, key, text), text, "__quality")
+    return scored.filter(F.col("__quality") >= threshold).drop("__quality")

@@ -139,14 +139,13 @@ def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def redact_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", **columns: str) -> DataFrame:
+def redact_secrets(docs: DataFrame, text: str = "text", **columns: str) -> DataFrame:
     """The documents with every live-looking secret replaced by ``[SECRET]``; all rows and columns stay.
 
-    ``key`` must tell documents apart; a null key is left as it is. Widely copied examples stay.
+    Rows are told apart by a number of their own, so keys may be null or repeated. Widely copied examples stay.
     """
-    found = scan_secrets(docs, key, text, **columns)
-    live = found.select(F.col(key).alias("__key"), F.filter("found", lambda s: s["live"]).alias("__live")).filter(F.size("__live") > 0)
-    live = live.groupBy("__key").agg(F.first("__live").alias("__live"))
-    joined = docs.join(live, docs[key] == live["__key"], "left")
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "rows-to-redact")
+    found = scan_secrets(rows, "__row", text, **columns)
+    live = found.select("__row", F.filter("found", lambda s: s["live"]).alias("__live")).filter(F.size("__live") > 0)
     masked = F.when(F.col("__live").isNull(), F.col(text)).otherwise(_masked(F.col(text), F.col("__live")))
-    return joined.withColumn(text, masked).select(*docs.columns)
+    return rows.join(live, "__row", "left").withColumn(text, masked).select(*docs.columns)
