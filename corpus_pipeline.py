@@ -19,7 +19,7 @@ from mailsift.llm.staging import staged
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the compression classifier, trained on all labels, takes for poor text."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return quality.quality_scores(docs, labels, F.lit(True), threshold=0.3).filter("predicted = 1").select(*docs.columns)
+    return quality.keep_good(docs, labels, F.lit(True), threshold=0.3)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
