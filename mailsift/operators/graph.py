@@ -327,40 +327,54 @@ def hits_hubs(e: DataFrame, max_iter: int = 100, tol: float = 1e-8, keys=()) ->
     return out.drop("_g") if drop else out
 
 
-def reach_distances(e: DataFrame, keys=(), max_hops: int | None = None, sources: DataFrame | None = None) -> DataFrame:
-    """Hop distances ``(src, node, d)`` of every node reachable from each source (loops dropped).
+def hop_sums(e: DataFrame, keys=(), max_hops: int | None = None) -> DataFrame:
+    """Per node that others reach: their number, summed hop distances and reciprocals, and the greatest distance.
 
-    Exact multi-source breadth-first search: the frontier is joined to the
-    edges and anti-joined with what was already visited. The result holds one
-    row per reachable pair, so on very large graphs pass ``sources`` (a
-    sample of nodes) or ``max_hops``.
+    Exact breadth-first search from all nodes (loops dropped), 64 sources at a
+    time: a row holds one bit per source of a block, so there are up to 64
+    times fewer rows than reachable pairs, and only sums are kept of the
+    distances. ``max_hops`` stops the search early on very large graphs.
     """
     keys = list(keys)
     edges = e.filter(F.col("sender") != F.col("receiver")).select(*keys, "sender", "receiver").distinct().cache()
-    start = sources if sources is not None else vertices(e, keys)
-    frontier = start.select(*keys, F.col("node").alias("src"), "node").withColumn("d", F.lit(0))
-    visited = cut_lineage(frontier)
-    frontier = visited
-    hop = 0
-    while True:
-        hop += 1
+    nodes = vertices(e, keys).sortWithinPartitions(*keys, "node").withColumn("_i", F.monotonically_increasing_id())
+    bit = F.expr("shiftleft(1L, int(_i & 63))")
+    state = cut_lineage(
+        nodes.select(
+            *keys, F.shiftright("_i", 6).alias("block"), "node", bit.alias("seen"), bit.alias("fresh"),
+            F.lit(0).cast("long").alias("reached"), F.lit(0).cast("long").alias("hops"),
+            F.lit(0.0).alias("reciprocals"), F.lit(0).alias("farthest"),
+        )
+    )
+    for hop in count(1):
         if max_hops is not None and hop > max_hops:
             break
-        step = (
-            frontier.join(edges.withColumnRenamed("sender", "node"), keys + ["node"])
-            .select(*keys, "src", F.col("receiver").alias("node"))
-            .distinct()
-            .join(visited.select(*keys, "src", "node"), keys + ["src", "node"], "left_anti")
-            .withColumn("d", F.lit(hop))
+        came = (
+            state.filter(F.col("fresh") != 0)
+            .select(*keys, "block", F.col("node").alias("sender"), "fresh")
+            .join(edges, keys + ["sender"])
+            .groupBy(*keys, "block", F.col("receiver").alias("node"))
+            .agg(F.bit_or("fresh").alias("_came"))
         )
-        step = cut_lineage(step)
-        if step.isEmpty():
+        known = lambda c: F.coalesce(F.col(c), F.lit(0))
+        state = state.drop("fresh").join(came, keys + ["block", "node"], "full").select(
+            *keys, "block", "node", known("seen").bitwiseOR(known("_came")).alias("seen"),
+            known("_came").bitwiseAND(F.bitwise_not(known("seen"))).alias("fresh"),
+            "reached", "hops", "reciprocals", "farthest",
+        )
+        n = F.bit_count("fresh")
+        state = state.select(
+            *keys, "block", "node", "seen", "fresh",
+            (known("reached") + n).alias("reached"),
+            (known("hops") + n * hop).alias("hops"),
+            (known("reciprocals") + n / hop).alias("reciprocals"),
+            F.when(n > 0, F.lit(hop)).otherwise(known("farthest")).alias("farthest"),
+        )
+        state = cut_lineage(state)
+        if state.filter(F.col("fresh") != 0).isEmpty():
             break
-        visited = visited.unionByName(step)
-        if hop % CHECKPOINT_EVERY == 0:
-            visited = cut_lineage(visited)
-        frontier = step
-    return visited
+    sums = state.filter(F.col("reached") > 0).groupBy(*keys, "node")
+    return sums.agg(*[F.sum(c).alias(c) for c in ("reached", "hops", "reciprocals")], F.max("farthest").alias("farthest"))
 
 
 def closeness_harmonic(e: DataFrame, keys=(), max_hops: int | None = None) -> DataFrame:
@@ -368,14 +382,10 @@ def closeness_harmonic(e: DataFrame, keys=(), max_hops: int | None = None) -> Da
     e, keys, drop = _keyed(e, keys)
     nodes = vertices(e, keys)
     sizes = nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    d = reach_distances(e, keys, max_hops).filter(F.col("d") > 0)
-    agg = d.groupBy(*keys, "node").agg(
-        F.count(F.lit(1)).alias("r"), F.sum("d").alias("sd"), F.sum(1.0 / F.col("d")).alias("harmonic")
-    )
-    out = nodes.join(sizes, keys).join(agg, keys + ["node"], "left")
-    r = F.coalesce(F.col("r"), F.lit(0))
-    close = F.when((r > 0) & (F.col("_n") > 1), (r / F.col("sd")) * (r / (F.col("_n") - 1))).otherwise(F.lit(0.0))
-    out = out.select(*keys, "node", close.alias("closeness"), F.coalesce(F.col("harmonic"), F.lit(0.0)).alias("harmonic"))
+    out = nodes.join(F.broadcast(sizes), keys).join(hop_sums(e, keys, max_hops), keys + ["node"], "left")
+    r = F.col("reached")
+    close = F.when(r > 0, (r / F.col("hops")) * (r / (F.col("_n") - 1))).otherwise(F.lit(0.0))
+    out = out.select(*keys, "node", close.alias("closeness"), F.coalesce(F.col("reciprocals"), F.lit(0.0)).alias("harmonic"))
     return out.drop("_g") if drop else out
 
 
@@ -485,8 +495,9 @@ def eccentricity(e: DataFrame, comps: DataFrame) -> DataFrame:
     inner = e.join(big.select(F.col("node").alias("sender")), "sender", "left_semi").join(
         big.select(F.col("node").alias("receiver")), "receiver", "left_semi"
     )
-    d = reach_distances(inner, sources=big)
-    ecc = d.groupBy(F.col("src").alias("node")).agg(F.max("d").alias("eccentricity"))
+    # Distances from a node are distances to it along reversed edges.
+    back = inner.select(F.col("receiver").alias("sender"), F.col("sender").alias("receiver"))
+    ecc = hop_sums(back).select("node", F.col("farthest").alias("eccentricity"))
     return comps.select("node").join(ecc, "node", "left").select(
         "node", F.coalesce(F.col("eccentricity"), F.lit(0)).cast("long").alias("eccentricity")
     )
@@ -682,57 +693,6 @@ def pit_graph_clustering(m: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_edges(m: DataFrame, cutoffs: list) -> DataFrame:
-    """Edges of every snapshot ``snap`` = messages strictly before ``cutoffs[snap]``."""
-    spark = m.sparkSession
-    cuts = spark.createDataFrame([(i, c) for i, c in enumerate(cutoffs)], "snap int, cutoff timestamp_ntz")
-    rows = m.select("sender", "receiver", "label", "utc_date").join(
-        F.broadcast(cuts), F.col("utc_date") < F.col("cutoff")
-    )
-    return rows.groupBy("snap", "sender", "receiver").agg(
-        F.count(F.lit(1)).alias("weight"),
-        F.sum((F.col("label") == 1).cast("long")).alias("spam_count"),
-        F.sum((F.col("label") == 0).cast("long")).alias("ham_count"),
-    )
-
-
-def pit_graph_centrality(m: DataFrame, snapshots: int = 4, max_hops: int | None = None) -> DataFrame:
-    """Sender's closeness, eigenvector and PageRank in the latest snapshot strictly before each message.
-
-    Cut-offs are time quantiles of the messages; all snapshots are computed in
-    one iterative job keyed by snapshot. Messages before the first cut-off get 0.
-    """
-    qs = [(i + 1) / (snapshots + 1) for i in range(snapshots)]
-    us = m.select(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("utc_date")).alias("us"))
-    bounds = us.approxQuantile("us", qs, 0.0)
-    import datetime as _dt
-
-    epoch = _dt.datetime(1970, 1, 1)
-    cutoffs = sorted({epoch + _dt.timedelta(microseconds=int(b)) for b in bounds})
-    se = snapshot_edges(m, cutoffs).cache()
-    keys = ["snap"]
-    pr = pagerank(se, keys=keys)
-    ev = eigenvector_centrality(se, keys=keys)
-    cl = closeness_harmonic(se, keys=keys, max_hops=max_hops)
-    feats = pr.join(ev, keys + ["node"], "full").join(cl.select("snap", "node", "closeness"), keys + ["node"], "full")
-    snap = None
-    for i, c in enumerate(cutoffs):
-        cond = F.col("utc_date") > F.lit(c)
-        snap = F.when(cond, F.lit(i)) if snap is None else F.when(cond, F.lit(i)).otherwise(snap)
-    msgs = m.select("email_id", "sender", "utc_date").withColumn("snap", snap if snap is not None else F.lit(None))
-    out = msgs.join(
-        feats.select("snap", F.col("node").alias("sender"), "closeness", "eigenvector", "pagerank"), ["snap", "sender"], "left"
-    )
-    z = F.lit(0.0)
-    return out.select(
-        "email_id",
-        F.col("snap").cast("int").alias("snapshot"),
-        F.coalesce(F.col("closeness"), z).alias("closeness"),
-        F.coalesce(F.col("eigenvector"), z).alias("eigenvector"),
-        F.coalesce(F.col("pagerank"), z).alias("pagerank"),
-    )
-
-
 def train_graph_features(m: DataFrame, split: DataFrame) -> DataFrame:
     """Eight sender features from the training-set graph, attached to every message; unseen senders get 0."""
     train = m.join(split.filter(F.col("split") == "train").select("email_id"), "email_id", "left_semi")

@@ -521,9 +521,9 @@ def pit_graph_clustering(spark: SparkSession, root: str) -> DataFrame:
 
 def pit_graph_centrality(spark: SparkSession, root: str) -> DataFrame:
     """Per message the sender's centralities in snapshots of earlier messages."""
-    from mailsift.operators import graph
+    from mailsift.operators import snapshots
 
-    return graph.pit_graph_centrality(messages(spark, root))
+    return snapshots.pit_graph_centrality(messages(spark, root))
 
 
 # --- reports and statistics -----------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import calendar, evaluation, graph, history, models, search, splits, text
+from mailsift.operators import calendar, evaluation, graph, history, models, search, snapshots, splits, text
 from mailsift.plans.jobs import messages
 from mailsift.session import work_dir
 from mailsift.sources.tables import read_table
@@ -194,6 +194,7 @@ def pit_feature_matrix(m: DataFrame) -> DataFrame:
     cal = calendar.calendar_features(m)
     deg = graph.pit_graph_degrees(m)
     clu = graph.pit_graph_clustering(m).select("email_id", "clustering")
+    central = snapshots.pit_graph_centrality(m).select("email_id", "closeness", "eigenvector")
     hist = history.pit_sender_history(m).drop("sender")
     gaps = history.pit_sender_gaps(m)
     risk = history.pit_risk_scores(cal)
@@ -203,7 +204,7 @@ def pit_feature_matrix(m: DataFrame) -> DataFrame:
     meta = text.text_meta_features(m).drop("sender_domain")
     base = cal.select("email_id", "label", "utc_date", "hour", "weekday", "is_weekend", "is_night", "is_middle_east")
     out = base
-    for part in (deg, clu, hist, gaps, risk, dom, meta):
+    for part in (deg, clu, central, hist, gaps, risk, dom, meta):
         out = out.join(part, "email_id")
     return out.select(
         "*",
@@ -219,8 +220,14 @@ def assemble_features(spark, root):
     groups = read_table(spark, root, "feature_groups")
     mat = pit_feature_matrix(m)
     wanted = [r["feature"] for r in groups.select("feature").distinct().orderBy("feature").collect()]
-    present = [f for f in wanted if f in mat.columns]
-    return mat.select("email_id", "label", *present)
+    _require(wanted, mat.columns)
+    return mat.select("email_id", "label", *wanted)
+
+
+def _require(features: list[str], available: list[str]) -> None:
+    missing = sorted(set(features) - set(available))
+    if missing:
+        raise ValueError(f"features that the matrix doesn't have: {', '.join(missing)}")
 
 
 def _groups(spark, root, available: list[str]):
@@ -228,7 +235,8 @@ def _groups(spark, root, available: list[str]):
     out = {}
     for r in rows:
         out.setdefault((r["family"], r["group_name"]), []).append(r["feature"])
-    return {k: v for k, v in out.items() if all(f in available for f in v)}
+    _require([r["feature"] for r in rows], available)
+    return out
 
 
 def _matrix_split(spark, root):
