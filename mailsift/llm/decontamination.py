@@ -1,7 +1,8 @@
 """Finding benchmark items in documents, even with other numbers, names or units.
 
 Texts are first turned into templates: numbers, capitalised words and units after a number
-become typed placeholders. The first word of a sentence counts as a possible name, too. Short windows of neighbouring template words are hashed, and documents meet benchmark
+become typed placeholders. The first word of a sentence counts as a possible name, too. Where most words around
+are capitalised, as in headings, capitals say nothing, and words stand for themselves. Short windows of neighbouring template words are hashed, and documents meet benchmark
 items on equal hashes. They only serve to find candidates: there, the item is laid beside the document and the words that
 align are counted, so a changed, added or missing word costs no more than itself. What stood in the placeholders is
 compared, too: in a re-parameterised copy, each value of the item corresponds to the same value of the document. Words
@@ -12,7 +13,8 @@ several people where the item names one is no copy.
 from one half on. It is a candidate if it holds an eighth of an item's short windows, which is certain as long as no
 more than about every fifth word was changed.
 
-Null and empty texts hold nothing. Items of fewer than eight words are too short to be recognised. Repeated rows
+Items of five to seven words must be there word for word, with the same names, numbers and capitals. Still shorter ones
+turn up in any text by chance and are not looked for. Null and empty texts hold nothing. Repeated rows
 are reported for each row. Empty tables give empty results.
 """
 
@@ -31,8 +33,8 @@ from mailsift.llm.bitmaps import key_bitmap, maybe_present
 from mailsift.llm.staging import staged
 from mailsift.llm.words import hash_words, windows
 
-#: Words that a copy must have at least, and the share of an item that makes a document contaminated.
-LEAST, COVERAGE = 8, 0.5
+#: Words that a copy must have at least, words of the shortest items, and the share of an item that makes a document contaminated.
+LEAST, SHORTEST, COVERAGE = 8, 5, 0.5
 #: Words of the windows that find candidates, and how far from such a window words are compared.
 WINDOW, REACH = 4, 8
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
@@ -52,6 +54,15 @@ HITS = T.StructType(
 )
 
 
+def _headings(capital: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Words with at least six capitalised ones among their neighbours, which make up three quarters of these or more."""
+    at = np.arange(len(capital))
+    low, high = np.maximum(at - REACH, 0), np.minimum(at + REACH + 1, len(capital))
+    capitals, words = (np.concatenate([[0], np.cumsum(x)]) for x in (capital, ~number))
+    capitals, words = capitals[high] - capitals[low], words[high] - words[low]
+    return (capitals >= 6) & (4 * capitals >= 3 * words)
+
+
 def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of the template words, for placeholders what they stand for (else 0), and the names inside sentences."""
     words = hash_words(text)
@@ -61,6 +72,7 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = (words.first >= ord("0")) & (words.first <= ord("9"))
     unit = np.concatenate([[False], number[:-1]]) & np.isin(words.hashes, _units)
     name = (words.first >= ord("A")) & (words.first <= ord("Z"))
+    name &= ~_headings(name, number)
     codes[name], codes[unit], codes[number] = NAME, UNIT, NUMBER
     slots = np.where(number | unit | name, words.hashes, np.uint64(0))
     # "John Smith" is one name, known by its last word, and "1,000" one number, known by its first.
@@ -73,7 +85,7 @@ def _found(text: str | None, bitmap: np.ndarray | None) -> dict[str, np.ndarray]
     codes, slots, names = template(text)
     hashes = windows(codes, WINDOW).view(np.int64)
     if bitmap is None:
-        if len(codes) < LEAST:
+        if len(codes) < SHORTEST:
             return None
     else:
         places = np.flatnonzero(maybe_present(bitmap, hashes))
@@ -114,17 +126,26 @@ def _meetings(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return i, order[np.arange(len(i)) - starts[i] + low[i]]
 
 
-def _aligned(codes: np.ndarray, wanted: np.ndarray, shifts: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For each item word its place in one copy, or -1. The shifts with the most equal windows choose first."""
+def _same(codes: np.ndarray, slots: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which words agree as template words, or as a name on one side that is an ordinary word on the other."""
+    return (codes == wanted) | (slots == wanted) | ((codes == values) & (values != 0))
+
+
+def _aligned(doc: tuple, item: tuple, shifts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each item word its place in one copy, or -1. The shifts with the most equal windows choose first.
+
+    ``doc`` and ``item`` are template words and slot values.
+    """
+    (codes, slots), (wanted, values) = doc, item
     found = np.full(len(wanted), -1)
-    values, counts = np.unique(shifts, return_counts=True)
-    for shift in values[np.argsort(-counts, kind="stable")]:
+    steps, counts = np.unique(shifts, return_counts=True)
+    for shift in steps[np.argsort(-counts, kind="stable")]:
         starts, edges = places[shifts == shift], np.zeros(len(wanted) + 1, np.int64)
         np.add.at(edges, np.maximum(starts - REACH, 0), 1)
         np.add.at(edges, np.minimum(starts + WINDOW + REACH, len(wanted)), -1)
         own = np.flatnonzero((np.cumsum(edges[:-1]) > 0) & (found < 0))
         own = own[(own + shift >= 0) & (own + shift < len(codes))]
-        own = own[(codes[own + shift] == wanted[own]) & ~np.isin(own + shift, found)]
+        own = own[_same(codes[own + shift], slots[own + shift], wanted[own], values[own]) & ~np.isin(own + shift, found)]
         found[own] = own + shift
         if (found >= 0).all():
             break
@@ -151,7 +172,8 @@ def _consistent(found: np.ndarray, doc: dict, item: dict) -> np.ndarray:
 
 def coverage(doc: dict, item: dict) -> float:
     """Share of an item that a document holds, in one or several pieces, with consistent slot values."""
-    codes, wanted = (np.asarray(x["codes"], np.int64).view(np.uint64) for x in (doc, item))
+    (codes, slots), (wanted, values) = ([np.asarray(x[c], np.int64).view(np.uint64) for c in ("codes", "slots")] for x in (doc, item))
+    least = min(LEAST, len(wanted))
     i, places = _meetings(codes, wanted)
     order = np.argsort(i - places, kind="stable")
     shifts, places = (i - places)[order], places[order]
@@ -160,10 +182,13 @@ def coverage(doc: dict, item: dict) -> float:
     bounds = [0, *(np.flatnonzero(np.diff(shifts) > REACH) + 1), len(shifts)]
     for start, end in zip(bounds, bounds[1:]):
         if end - start > 1:
-            piece = _consistent(_aligned(codes, wanted, shifts[start:end], places[start:end]), doc, item)
-            if piece.sum() >= LEAST:
+            found = _aligned((codes, slots), (wanted, values), shifts[start:end], places[start:end])
+            if len(wanted) < LEAST:
+                found[(slots[found] != values) & (codes[found] != values) & (slots[found] != wanted)] = -1
+            piece = _consistent(found, doc, item)
+            if piece.sum() >= least:
                 held |= piece
-    return max(int(held.sum()) - LEAST + 1, 0) / (len(wanted) - LEAST + 1)
+    return max(int(held.sum()) - least + 1, 0) / (len(wanted) - least + 1)
 
 
 @F.pandas_udf(T.DoubleType())

@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from mailsift.llm.labelled import training_sample
 
 BLOCK = 2048
-#: Labelled texts per class, characters of each, and bytes per dictionary used in training.
-SAMPLE_ROWS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 2000, 6000, 400_000
+#: Labelled texts per class used in training, and bytes per dictionary.
+SAMPLE_ROWS, DICTIONARY_BYTES = 2000, 400_000
+#: Characters that each text adds to a dictionary before the next text has its turn.
+TURN = 6000
 #: A text's difference is pulled towards the neutral one as if it had so many more bytes.
 PULL = 120
 
@@ -72,8 +74,12 @@ class CompressionModel:
 
 
 def _dictionary(texts: list[str], shared: set[str], size: int) -> bytes:
-    """Distinct lines of some texts, without those that the other class has too."""
-    lines, taken = dict.fromkeys(line for text in texts for line in text.split("\n")), 0
+    """Distinct lines of some texts, without those that the other class has too.
+
+    The texts take turns, so a very long one doesn't fill the dictionary alone.
+    """
+    turns = sorted((at, i) for i, text in enumerate(texts) for at in range(0, len(text), TURN))
+    lines, taken = dict.fromkeys(line for at, i in turns for line in texts[i][at : at + TURN].split("\n")), 0
     out = []
     for line in lines:
         if line not in shared and taken < size:
@@ -132,7 +138,7 @@ def score_quality(docs: DataFrame, model: CompressionModel, text: str = "text",
 
 
 def _trained(docs: DataFrame, labels: DataFrame, usable: Column, key: str, text: str) -> CompressionModel:
-    sample = training_sample(docs, labels, "quality", usable, SAMPLE_ROWS, SAMPLE_CHARACTERS, key, text)
+    sample = training_sample(docs, labels, "quality", usable, SAMPLE_ROWS, key, text)
     share = labels.filter(usable & F.col("quality").isin(0, 1)).agg(F.avg("quality")).first()[0]
     return train_quality(sample, 0.5 if share is None else share)
 

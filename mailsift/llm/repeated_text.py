@@ -15,7 +15,8 @@ Names are sorted as packed arrays. A worker sends each name of a stretch of text
 that a third of all documents share costs one entry per stretch and not one per document.
 
 Null texts count as empty. Texts shorter than the length keep every byte. Repeated rows are repeated text like any other.
-``key`` must be an integer; rows that share a key must hold the same text.
+Rows are told apart by a 64-bit hash of key and text, so keys may be null or repeated and of any type. Rows that agree in
+both get the same result.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,6 +175,11 @@ def _repeated(width: int):
     return repeated
 
 
+def _node(key: str, text: str) -> Column:
+    """Number of a row, the same whenever the table is read."""
+    return F.xxhash64(key, text)
+
+
 def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
@@ -217,7 +223,7 @@ def _all_places(found) -> np.ndarray:
 
 def repeated_starts(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
     """Compressed texts near repeated names (node, packed), and per node the starts of all strings that occur elsewhere."""
-    rows = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
+    rows = docs.select(_node(key, text).alias("node"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     short = length - PERIOD + 1
     sampled = _named(rows, lambda row: _encoded(row.text), lambda size, _: sampled_starts(size, length), short, total // SAMPLED_RANGE + 8, 4)
@@ -296,7 +302,7 @@ def removal_report(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         F.sha2(filled.cast("binary"), 256).alias("kept_sha256"),
     )
     # Only digests of the whole texts take part in this join.
-    rows = docs.select(F.col(key).alias("key"), F.col(key).cast("long").alias("node"), whole.alias("whole"))
+    rows = docs.select(F.col(key).alias("key"), _node(key, text).alias("node"), whole.alias("whole"))
     return rows.join(cut, "node", "left").select(F.col("key").alias(key), F.coalesce("cut", "whole").alias("r")).select(key, "r.*")
 
 
@@ -309,6 +315,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         out = [kept_bytes(_encoded(t), covered_runs(_all_places(f), length)).decode("utf-8", "ignore") for t, f in zip(texts, found)]
         return pd.Series(out, dtype=object)
 
-    marked = docs.join(starts.toDF("__node", "__starts"), F.col(key).cast("long") == F.col("__node"), "left")
+    marked = docs.withColumn("__node", _node(key, text)).join(starts.toDF("__node", "__starts"), "__node", "left")
     short = F.when(F.col("__starts").isNull(), F.col(text)).otherwise(cut(F.coalesce(F.col(text), F.lit("")), F.coalesce("__starts", F.array().cast("array<binary>"))))
     return marked.withColumn(text, short).select(*docs.columns)

@@ -31,8 +31,8 @@ WORD_ROWS, STEM_ROWS, STEM_LETTERS = 1 << 15, 1 << 13, 4
 SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
 #: Words per stretch, characters cut into words at once, and words remembered per worker.
 STRETCH, PART, REMEMBERED = 50_000, 1_000_000, 1_000_000
-#: Labelled texts per class and characters of each used in training.
-SAMPLE_ROWS, SAMPLE_CHARACTERS = 2500, 6000
+#: Labelled texts per class used in training.
+SAMPLE_ROWS = 2500
 
 
 class _Rows(dict):
@@ -190,7 +190,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, threshol
     ``score`` is the probability of toxicity, ``predicted`` is 1 from the fixed ``threshold`` on, and
     ``alert`` is 1 from the threshold on that was calibrated for the document's language.
     """
-    net = train_toxicity(training_sample(docs, labels, "toxic", usable, SAMPLE_ROWS, SAMPLE_CHARACTERS, key, text))
+    net = train_toxicity(training_sample(docs, labels, "toxic", usable, SAMPLE_ROWS, key, text))
     scored = score_toxicity(docs, net, text).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     cut = F.lit(net.thresholds.get(None, 0.5))
     for lang, own in net.thresholds.items():
