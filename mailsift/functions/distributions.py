@@ -1,9 +1,9 @@
 """Tail probabilities of the t, chi-square, normal and Kolmogorov distributions.
 
 Spark computes the test statistics; these small functions turn one statistic
-per feature into a p-value on the driver (no SciPy is required). They follow
-the textbook continued-fraction and series forms of the incomplete beta and
-gamma functions.
+per feature into a p-value on the driver (no SciPy is required). The
+incomplete beta and gamma functions are continued fractions, evaluated from
+the innermost term outwards.
 """
 
 from __future__ import annotations
@@ -11,40 +11,34 @@ from __future__ import annotations
 import math
 
 
-def _betacf(a: float, b: float, x: float, iters: int = 300, eps: float = 1e-15) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
-    h = d
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
-        c = 1.0 + aa / c if abs(c) > 1e-300 else 1.0 + aa / 1e-300
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
-        c = 1.0 + aa / c if abs(c) > 1e-300 else 1.0 + aa / 1e-300
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
+def _settled(fraction) -> float:
+    """Value of a continued fraction of rising depth, once doubling the depth no longer changes it."""
+    depth, last = 32, fraction(16)
+    while depth <= 1 << 20:
+        value = fraction(depth)
+        if math.isclose(value, last, rel_tol=1e-14):
             break
-    return h
+        depth, last = 2 * depth, value
+    return value
 
 
 def betainc(a: float, b: float, x: float) -> float:
     """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1.0 - x)
-    bt = math.exp(lbt)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return bt * _betacf(a, b, x) / a
-    return 1.0 - bt * _betacf(b, a, 1.0 - x) / b
+    if not 0.0 < x < 1.0:
+        return float(x >= 1.0)
+    if x * (a + b + 2.0) > a + 1.0:  # the fraction converges fast on the other side
+        return 1.0 - betainc(b, a, 1.0 - x)
+
+    def fraction(depth: int) -> float:
+        tail = 1.0
+        for m in range(depth, -1, -1):
+            even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+            odd = (a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+            tail = 1.0 - odd / (1.0 + even / tail)
+        return 1.0 / tail
+
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) * _settled(fraction) / a
 
 
 def t_two_sided(t: float, df: float) -> float:
@@ -56,33 +50,23 @@ def t_two_sided(t: float, df: float) -> float:
 
 def gammaincc(a: float, x: float) -> float:
     """Regularised upper incomplete gamma Q(a, x)."""
-    if x <= 0:
+    if x <= 0.0:
         return 1.0
+    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
     if x < a + 1.0:
-        ap, s, delta = a, 1.0 / a, 1.0 / a
-        for _ in range(1000):
-            ap += 1.0
-            delta *= x / ap
-            s += delta
-            if abs(delta) < abs(s) * 1e-15:
-                break
-        return max(0.0, 1.0 - s * math.exp(-x + a * math.log(x) - math.lgamma(a)))
-    b = x + 1.0 - a
-    c = 1.0 / 1e-300
-    d = 1.0 / b
-    h = d
-    for i in range(1, 1000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
-        c = b + an / c
-        c = c if abs(c) > 1e-300 else 1e-300
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+        total, term, k = 0.0, 1.0 / a, 0
+        while term > 1e-17 * total:
+            total, k = total + term, k + 1
+            term *= x / (a + k)
+        return max(0.0, 1.0 - scale * total)
+
+    def fraction(depth: int) -> float:
+        tail = x
+        for k in range(depth, 0, -1):
+            tail = x + (k - a) / (1.0 + k / tail)
+        return 1.0 / tail
+
+    return scale * _settled(fraction)
 
 
 def chi2_sf(x: float, dof: int) -> float:
