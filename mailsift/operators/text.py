@@ -1,9 +1,9 @@
 """Text features of messages, all as JVM-side column expressions.
 
 Language resources (stop words, spam terms, lemmas, suffix rules, the
-sentiment lexicon) are small tables supplied by the caller. They are folded
-into the plan as literals after a size check, so the per-message work stays
-inside whole-stage code generation with no shuffle of tokens.
+sentiment lexicon) are tables of any size supplied by the caller. Texts are
+taken apart into words or short character runs, joined with the resource and
+put together again by message; Spark broadcasts a resource that is small.
 """
 
 from __future__ import annotations
@@ -17,20 +17,13 @@ from mailsift.functions.dates import bind
 from mailsift.functions.repeats import immediate_repeat_flags
 from mailsift.session import cut_lineage
 
-# Largest resource table folded into a plan as a literal.
-MAX_LITERAL_ROWS = 50_000
+# Characters of the runs by which spam terms are looked up.
+TERM_RUN = 3
 
 # Top-level domains treated as suspicious by the pattern signals.
 SUSPICIOUS_TLDS = ["tk", "ml", "ga", "cf", "xyz", "top", "click", "loan", "win", "gq"]
 
 
-def _resource_values(table: DataFrame, *cols: str) -> list:
-    n = table.count()
-    if n > MAX_LITERAL_ROWS:
-        raise ValueError(f"resource table has {n} rows; at most {MAX_LITERAL_ROWS} can be used as a literal")
-    return [tuple(r) if len(cols) > 1 else r[0] for r in table.select(*cols).collect()]
-
-
 def count_of(col: Column, pattern: str) -> Column:
     """Number of non-overlapping matches of ``pattern`` (0 for null text)."""
     return F.coalesce(F.regexp_count(col, F.lit(pattern)), F.lit(0)).cast("int")
@@ -162,26 +155,54 @@ def spam_pattern_signals(m: DataFrame, text: str = "full_text") -> DataFrame:
     )
 
 
-def keyword_count(text: Column, terms: list[str]) -> Column:
-    """Number of distinct terms occurring as substrings of the lower-cased text."""
-    low = F.lower(F.coalesce(text, F.lit("")))
-    distinct_terms = sorted({t.lower() for t in terms if t})
-    if not distinct_terms:
-        return F.lit(0)
-    arr = F.array(*[F.lit(t) for t in distinct_terms])
-    return F.size(F.filter(arr, lambda term: F.instr(low, term) > 0)).cast("int")
+def _runs(text: Column, length: int) -> Column:
+    """All overlapping runs of ``length`` characters."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1))
+
+
+def terms_by_run(spam_terms: DataFrame) -> DataFrame:
+    """Each distinct lower-cased term with its run of ``TERM_RUN`` characters that fewest terms share.
+
+    A shorter term is its own run. Null and empty terms are left out.
+    """
+    terms = spam_terms.select(F.lower("term").alias("term")).filter(F.col("term") != "").distinct()
+    runs = F.when(F.length("term") < TERM_RUN, F.array("term")).otherwise(F.array_distinct(_runs(F.col("term"), TERM_RUN)))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("run"))
+    filed = terms.select("term", F.explode(runs).alias("run")).withColumn("shared", shared)
+    return filed.groupBy("term").agg(F.min_by("run", F.struct("shared", "run")).alias("run"))
+
+
+def keyword_counts(m: DataFrame, spam_terms: DataFrame) -> DataFrame:
+    """``(email_id, keyword_count)``: distinct terms occurring as substrings of the lower-cased text.
+
+    Terms whose run occurs in a message are its candidates; only those are searched for in the text.
+    """
+    terms = terms_by_run(spam_terms)
+    low = F.lower(F.coalesce(F.col("full_text"), F.lit("")))
+    lengths = sorted(r[0] for r in terms.select(F.length("run")).distinct().collect())
+    runs = F.concat(F.array().cast("array<string>"), *[_runs(low, n) for n in lengths])
+    candidates = (
+        m.select("email_id", F.explode(F.array_distinct(runs)).alias("run"))
+        .join(terms, "run")
+        .groupBy("email_id")
+        .agg(F.collect_list("term").alias("terms"))
+    )
+    found = F.filter("terms", lambda term: F.contains(F.col("low"), term))
+    return (
+        m.select("email_id", low.alias("low"))
+        .join(candidates, "email_id", "left")
+        .select("email_id", F.when(F.col("terms").isNull(), 0).otherwise(F.size(found)).alias("keyword_count"))
+    )
 
 
 def keyword_hits(m: DataFrame, spam_terms: DataFrame) -> DataFrame:
     """Distinct spam terms found in the lower-cased text, and a flag."""
-    terms = _resource_values(spam_terms, "term")
-    k = keyword_count(F.col("full_text"), terms)
-    return m.select("email_id", k.alias("keyword_count"), (k > 0).cast("int").alias("has_keyword"))
+    has_keyword = (F.col("keyword_count") > 0).cast("int")
+    return keyword_counts(m, spam_terms).withColumn("has_keyword", has_keyword)
 
 
 def tag_text(m: DataFrame, spam_terms: DataFrame) -> DataFrame:
     """Prefix the text with marker tokens: [CAPS], [URL:n], [SPAM_WORDS], [MONEY], [EXCITED]."""
-    terms = _resource_values(spam_terms, "term")
     t = F.coalesce(F.col("full_text"), F.lit(""))
     length = F.length(t)
     has_url = t.rlike(r"https?://\S+") | (F.col("urls") > 0)
@@ -189,12 +210,13 @@ def tag_text(m: DataFrame, spam_terms: DataFrame) -> DataFrame:
         " ",
         F.when(count_of(t, r"(?U)\p{Lu}") / (length + 1) > 0.3, F.lit("[CAPS]")),
         F.when(has_url, F.concat(F.lit("[URL:"), F.col("urls").cast("string"), F.lit("]"))),
-        F.when(keyword_count(t, terms) > 2, F.lit("[SPAM_WORDS]")),
+        F.when(F.col("keyword_count") > 2, F.lit("[SPAM_WORDS]")),
         F.when(t.rlike(r"(?i)\$\d+|\d+\s?(dollars|euros|usd)"), F.lit("[MONEY]")),
         F.when(count_of(t, "!") > 3, F.lit("[EXCITED]")),
     )
     tagged = F.when(tags == "", t).otherwise(F.concat(tags, F.lit(" "), t))
-    return m.select("email_id", tags.alias("tags"), tagged.alias("tagged_text"))
+    counted = m.select("email_id", "full_text", "urls").join(keyword_counts(m, spam_terms), "email_id")
+    return counted.select("email_id", tags.alias("tags"), tagged.alias("tagged_text"))
 
 
 # HTML entities decoded by strip_markup, with their characters (&nbsp; becomes a space).
@@ -216,115 +238,103 @@ def strip_markup(m: DataFrame) -> DataFrame:
     return m.select("email_id", plain_text(F.col("full_text")).alias("plain_text"))
 
 
-def clean_tokens(col: Column, stop_words: list[str] | None, min_len: int = 3) -> Column:
-    """Lower-case a-z tokens without stop words and tokens shorter than ``min_len``.
-
-    With no stop list (``None``) the length filter is skipped too.
-    """
+def letter_tokens(col: Column) -> Column:
+    """Lower-case a-z tokens; every other character separates them."""
     low = F.regexp_replace(F.lower(F.coalesce(col, F.lit(""))), "[^a-z]", " ")
-    toks = F.filter(F.split(low, " "), lambda x: x != "")
-    if stop_words is None:
-        return toks
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words else F.array().cast("array<string>")
-    return F.filter(toks, lambda x: (F.length(x) >= min_len) & ~F.array_contains(stops, x))
+    return F.filter(F.split(low, " "), lambda x: x != "")
+
+
+def _words_in_place(m: DataFrame, min_len: int = 3) -> DataFrame:
+    """``(email_id, pos, word)`` for tokens of at least ``min_len`` letters; one null word if there are none."""
+    words = F.filter(letter_tokens(F.col("full_text")), lambda w: F.length(w) >= min_len)
+    return m.select("email_id", F.posexplode_outer(words).alias("pos", "word"))
+
+
+def _in_order(item: Column) -> Column:
+    """Aggregate: the non-null ``item`` structs of a message, sorted by their first field."""
+    return F.array_sort(F.collect_list(item))
 
 
 def clean_text(m: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per message: cleaned token array and the tokens joined by single spaces."""
-    words = _resource_values(stop_words, "word")
-    toks = clean_tokens(F.col("full_text"), words)
-    return m.select("email_id", toks.alias("tokens"), F.array_join(toks, " ").alias("clean_text"))
+    stops = stop_words.select("word", F.lit(True).alias("is_stop")).distinct()
+    kept = F.when(F.col("word").isNotNull() & F.col("is_stop").isNull(), F.struct("pos", "word"))
+    words = _words_in_place(m).join(stops, "word", "left").groupBy("email_id").agg(_in_order(kept).alias("kept"))
+    return words.select("email_id", F.col("kept.word").alias("tokens"), F.array_join("kept.word", " ").alias("clean_text"))
 
 
-def lemma_map(lemmas: DataFrame) -> Column:
-    pairs = _resource_values(lemmas, "token", "lemma")
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_arrays(F.array(*[F.lit(a) for a, _ in pairs]), F.array(*[F.lit(b) for _, b in pairs]))
+def stem_words(words: DataFrame, suffix_rules: DataFrame) -> DataFrame:
+    """``(word, stem)`` of distinct words: the longest suffix that leaves ``min_stem`` characters is replaced.
 
+    Words without a rule keep their form. Of several rules for one suffix the first replacement in
+    alphabetical order counts.
+    """
+    longest = suffix_rules.agg(F.max(F.length("suffix"))).first()[0] or 0
+    sizes = F.sequence(F.lit(0), F.least(F.length("word"), F.lit(longest)))
+    endings = words.select("word", F.explode(sizes).alias("size")).withColumn("suffix", F.right("word", F.col("size")))
+    best = (
+        endings.join(suffix_rules, "suffix")
+        .filter(F.length("word") - F.col("size") >= F.col("min_stem"))
+        .groupBy("word")
+        .agg(F.min(F.struct((-F.col("size")).alias("size"), "replacement")).alias("rule"))
+    )
+    root = F.left("word", F.length("word") + F.col("rule.size"))
+    stem = F.coalesce(F.concat(root, F.col("rule.replacement")), F.col("word"))
+    return words.join(best, "word", "left").select("word", stem.alias("stem"))
 
-def stem_word(w: Column, rules: list[tuple[str, str, int]]) -> Column:
-    """Replace the longest rule suffix that leaves at least ``min_stem`` characters."""
-    expr = None
-    for suffix, repl, min_stem in sorted(rules, key=lambda r: (-len(r[0]), r[0])):
-        cond = w.endswith(suffix) & (F.length(w) - len(suffix) >= min_stem)
-        stem = F.concat(F.left(w, F.length(w) - F.lit(len(suffix))), F.lit(repl))
-        expr = F.when(cond, stem) if expr is None else expr.when(cond, stem)
-    return w if expr is None else expr.otherwise(w)
 
+def lemmatize_and_stem(m: DataFrame, stop_words: DataFrame, lemmas: DataFrame, suffix_rules: DataFrame) -> DataFrame:
+    """Clean tokens mapped to their lemma (unknown tokens unchanged), then stemmed by rule.
 
-def _lemmas_by_join(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """Lemma lookup for dictionaries too large to inline: explode with positions, join, regroup in order."""
-    exploded = tokens.select("email_id", F.posexplode("_t").alias("pos", "token"))
-    looked = exploded.join(lemmas.select("token", "lemma"), "token", "left").select(
-        "email_id", "pos", F.coalesce(F.col("lemma"), F.col("token")).alias("lemma")
-    )
-    grouped = looked.groupBy("email_id").agg(F.array_sort(F.collect_list(F.struct("pos", "lemma"))).alias("_l"))
-    out = tokens.select("email_id").join(grouped, "email_id", "left")
-    return out.select(
-        "email_id",
-        F.coalesce(F.transform("_l", lambda x: x["lemma"]), F.array().cast("array<string>")).alias("lemmas"),
+    Lemma and stem are worked out once for each distinct word of the table. Of several lemmas of a
+    token the first in alphabetical order counts.
+    """
+    words = _words_in_place(m)
+    known = lemmas.groupBy(F.col("token").alias("word")).agg(F.min("lemma").alias("lemma"))
+    vocabulary = cut_lineage(
+        words.select("word").distinct().join(stop_words.select("word"), "word", "left_anti")
+        .filter(F.col("word").isNotNull())
+        .join(known, "word", "left")
+        .select("word", F.coalesce("lemma", "word").alias("lemma"))
     )
+    stems = stem_words(vocabulary.select(F.col("lemma").alias("word")).distinct(), suffix_rules)
+    forms = vocabulary.join(stems.withColumnRenamed("word", "lemma"), "lemma")
+    kept = F.when(F.col("lemma").isNotNull(), F.struct("pos", "lemma", "stem"))
+    placed = words.join(forms, "word", "left").groupBy("email_id").agg(_in_order(kept).alias("kept"))
+    return placed.select("email_id", F.col("kept.lemma").alias("lemmas"), F.col("kept.stem").alias("stems"))
 
 
-def lemmatize_and_stem(m: DataFrame, stop_words: DataFrame, lemmas: DataFrame, suffix_rules: DataFrame) -> DataFrame:
-    """Clean tokens mapped to their lemma (unknown tokens unchanged), then stemmed by rule."""
-    words = _resource_values(stop_words, "word")
-    rules = _resource_values(suffix_rules, "suffix", "replacement", "min_stem")
-    toks = clean_tokens(F.col("full_text"), words)
-    if lemmas.count() <= MAX_LITERAL_ROWS:
-        lm = lemma_map(lemmas)
-        lem = F.transform(toks, lambda x: F.coalesce(F.element_at(lm, x), x))
-        staged = m.select("email_id", lem.alias("lemmas"))
-    else:
-        staged = _lemmas_by_join(m.select("email_id", toks.alias("_t")), lemmas)
-    return staged.select("email_id", "lemmas", F.transform("lemmas", lambda w: stem_word(w, rules)).alias("stems"))
-
-
-def sentiment_column(text: Column, words: dict, negators: set, boosters: dict, negation: float = -0.74) -> Column:
-    """Compound lexicon score in [-1, 1]: s / sqrt(s^2 + 15), 0 when no lexicon word occurs."""
-    toks = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(?U)[\p{L}']+"), 0)
-    if words:
-        wmap = F.map_from_arrays(
-            F.array(*[F.lit(k) for k in words]), F.array(*[F.lit(float(v)) for v in words.values()])
-        )
-    else:
-        wmap = F.create_map().cast("map<string,double>")
-    neg = F.array(*[F.lit(k) for k in sorted(negators)]) if negators else F.array().cast("array<string>")
-    if boosters:
-        bmap = F.map_from_arrays(
-            F.array(*[F.lit(k) for k in boosters]), F.array(*[F.lit(float(v)) for v in boosters.values()])
-        )
-    else:
-        bmap = F.create_map().cast("map<string,double>")
-
-    def total(toks: Column) -> Column:
-        def score(i):
-            tok = F.element_at(toks, i + 1)
-            prev = F.when(i > 0, F.element_at(toks, i))
-            v = F.element_at(wmap, tok)
-            boost = F.coalesce(F.element_at(bmap, prev), F.lit(0.0))
-            return F.when(F.array_contains(neg, prev), v * negation).otherwise(v + F.signum(v) * boost)
-
-        idx = F.when(F.size(toks) > 0, F.sequence(F.lit(0), F.size(toks) - 1)).otherwise(F.array().cast("array<int>"))
-        vals = F.filter(F.transform(idx, score), lambda v: v.isNotNull())
-        s = F.aggregate(vals, F.lit(0.0), lambda a, v: a + v)
-        return F.when(F.size(vals) > 0, s / F.sqrt(s * s + 15.0)).otherwise(F.lit(0.0))
-
-    return bind(toks, total)
-
-
-def sentiment_scores(m: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Lexicon compound sentiment of subject and body."""
-    rows = _resource_values(lexicon, "token", "valence", "kind")
-    words = {t: v for t, v, k in rows if k == "word"}
-    negators = {t for t, v, k in rows if k == "negator"}
-    boosters = {t: v for t, v, k in rows if k == "booster"}
-    return m.select(
-        "email_id",
-        sentiment_column(F.col("subject"), words, negators, boosters).alias("subject_sentiment"),
-        sentiment_column(F.col("body"), words, negators, boosters).alias("body_sentiment"),
+def sentiment_scores(m: DataFrame, lexicon: DataFrame, negation: float = -0.74) -> DataFrame:
+    """Lexicon compound sentiment of subject and body: s / sqrt(s^2 + 15), 0 without lexicon words.
+
+    ``s`` adds up the valences of the field's words. A negator directly before a word multiplies its
+    valence by ``negation``; a booster moves it away from zero by its own valence.
+    """
+    valences = lexicon.filter(F.col("kind") == "word").groupBy("token").agg(F.min("valence").alias("valence"))
+    modifiers = (
+        lexicon.filter(F.col("kind").isin("negator", "booster"))
+        .groupBy(F.col("token").alias("before"))
+        .agg(F.max(F.col("kind") == "negator").alias("negates"), F.min(F.when(F.col("kind") == "booster", F.col("valence"))).alias("boost"))
+    )
+
+    def words(field: str) -> DataFrame:
+        tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(field), F.lit(""))), F.lit(r"(?U)[\p{L}']+"), 0)
+        pairs = bind(tokens, lambda t: F.transform(t, lambda w, i: F.struct(w.alias("token"), F.get(t, i - 1).alias("before"))))
+        return m.select("email_id", F.lit(field).alias("field"), F.inline(pairs))
+
+    v = F.col("valence")
+    moved = F.when(F.col("negates"), v * negation).otherwise(v + F.signum(v) * F.coalesce("boost", F.lit(0.0)))
+    sums = (
+        words("subject").unionByName(words("body"))
+        .join(valences, "token")
+        .join(modifiers, "before", "left")
+        .groupBy("email_id")
+        .agg(*[F.sum(F.when(F.col("field") == f, moved)).alias(f) for f in ("subject", "body")])
     )
+    scores = [
+        F.coalesce(F.col(f) / F.sqrt(F.col(f) * F.col(f) + 15.0), F.lit(0.0)).alias(f"{f}_sentiment") for f in ("subject", "body")
+    ]
+    return m.select("email_id").join(sums, "email_id", "left").select("email_id", *scores)
 
 
 def ngram_terms(text: Column, ngrams=(1, 2)) -> Column:
@@ -422,14 +432,12 @@ def top_by_group(counts: DataFrame, group: list[str], item: str, k: int, count_c
 
 def top_tokens(m: DataFrame, stop_words: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` commonest non-stop words of 3+ letters per label and field."""
-    stops = F.array(*[F.lit(w) for w in sorted(set(_resource_values(stop_words, "word")))])
     parts = []
     for f in ("subject", "body"):
         words = F.regexp_extract_all(F.lower(F.coalesce(F.col(f), F.lit(""))), F.lit(r"(?U)\b[a-z]{3,}\b"), 0)
         parts.append(m.select("label", F.lit(f).alias("field"), F.explode(words).alias("word")))
-    allw = parts[0].unionByName(parts[1]).filter(~F.array_contains(stops, F.col("word")))
-    counts = allw.groupBy("label", "field", "word").agg(F.count(F.lit(1)).alias("count"))
-    top = top_by_group(counts, ["label", "field"], "word", k)
+    counts = parts[0].unionByName(parts[1]).groupBy("label", "field", "word").agg(F.count(F.lit(1)).alias("count"))
+    top = top_by_group(counts.join(stop_words, "word", "left_anti"), ["label", "field"], "word", k)
     return top.select("label", "field", F.col("rank").cast("int"), "word", F.col("count").cast("long"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import calendar, evaluation, graph, history, models, search, snapshots, splits, text
 from mailsift.plans.jobs import messages
-from mailsift.session import work_dir
+from mailsift.session import cut_lineage, work_dir
 from mailsift.sources.tables import read_table
 
 FEATURES = text.TEXT_META_NUMERIC
@@ -305,16 +305,17 @@ def preprocessing_ablation(spark, root):
     """TF-IDF naive Bayes F1 under seven text treatments, then with numeric tokens appended."""
     m = messages(spark, root)
     split = splits.chronological_split(m)
-    stops = [r[0] for r in read_table(spark, root, "stop_words").collect()]
-    lem = text.lemmatize_and_stem(m, read_table(spark, root, "stop_words"), read_table(spark, root, "lemmas"), read_table(spark, root, "suffix_rules"))
-    base = m.select("email_id", "label", "full_text").join(lem, "email_id").join(split, "email_id")
+    stops = read_table(spark, root, "stop_words")
+    lem = text.lemmatize_and_stem(m, stops, read_table(spark, root, "lemmas"), read_table(spark, root, "suffix_rules"))
+    cleaned = text.clean_text(m, stops)
+    base = cut_lineage(m.select("email_id", "label", "full_text").join(lem, "email_id").join(cleaned, "email_id").join(split, "email_id"))
     letters = F.regexp_replace(F.lower(F.col("full_text")), "[^a-z]", " ")
     treatments = {
         "raw": F.col("full_text"),
         "lowercase": F.lower(F.col("full_text")),
         "letters_only": letters,
-        "tokenized": F.array_join(text.clean_tokens(F.col("full_text"), None), " "),
-        "no_stop_words": F.array_join(text.clean_tokens(F.col("full_text"), stops), " "),
+        "tokenized": F.array_join(text.letter_tokens(F.col("full_text")), " "),
+        "no_stop_words": F.col("clean_text"),
         "lemmatized": F.array_join(F.col("lemmas"), " "),
         "lemmatized_stemmed": F.array_join(F.col("stems"), " "),
     }

@@ -91,18 +91,6 @@ def test_sessions_split_on_gaps_over_the_limit(spark):
     assert solo["sessions"] == 1 and solo["max_size"] == 1 and solo["gap_mean"] is None
 
 
-def test_lemma_join_path_equals_literal_path(spark, monkeypatch):
-    stops = spark.createDataFrame([("the",)], "word string")
-    lemmas = spark.createDataFrame([("offers", "offer"), ("running", "run"), ("mice", "mouse")], "token string, lemma string")
-    rules = spark.createDataFrame([("ing", "", 3), ("s", "", 3)], "suffix string, replacement string, min_stem int")
-    m = _msgs(spark, ["The offers keep running, mice running", None, "", "sings songs offers"])
-    literal = {r["email_id"]: (r["lemmas"], r["stems"]) for r in text.lemmatize_and_stem(m, stops, lemmas, rules).collect()}
-    monkeypatch.setattr(text, "MAX_LITERAL_ROWS", 2)
-    joined = {r["email_id"]: (r["lemmas"], r["stems"]) for r in text.lemmatize_and_stem(m, stops, lemmas, rules).collect()}
-    assert literal == joined
-    assert literal[0][0] == ["offer", "keep", "run", "mouse", "run"]
-
-
 def test_numeric_tokens_use_train_statistics(spark):
     train = spark.createDataFrame([(1.0,), (3.0,)], "x double")
     df = spark.createDataFrame([(0, "hi", 2.5), (1, "yo", None), (2, "", 0.0)], "email_id long, text string, x double")
