@@ -141,3 +141,13 @@ def test_encode_category_takes_many_values(spark):
     df = spark.range(1500).selectExpr("id AS email_id", "lpad(id, 5, '0') AS region")
     got = splits.encode_category(df, "region")
     assert got.filter("region_code = email_id AND size(one_hot) = 1500 AND one_hot[region_code] = 1").count() == 1500
+
+
+def test_term_weights_are_worked_out_where_the_messages_are(spark):
+    m = spark.createDataFrame([(1, "aa bb aa"), (2, "bb cc"), (3, ""), (4, None)], "email_id long, full_text string")
+    weights = text.transform_tfidf(m, text.fit_tfidf(m))
+    assert "hashpartitioning" not in weights._jdf.queryExecution().executedPlan().toString()
+    rows = {(r.email_id, r.term): r.weight for r in weights.collect()}
+    assert set(rows) == {(1, "aa"), (1, "bb"), (1, "aa bb"), (1, "bb aa"), (2, "bb"), (2, "cc"), (2, "bb cc")}
+    rare, common = math.log(5 / 2) + 1, math.log(5 / 3) + 1
+    assert math.isclose(rows[1, "aa"], 2 * rare / math.sqrt(6 * rare**2 + common**2))
