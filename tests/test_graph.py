@@ -185,3 +185,29 @@ def test_hits_hubs_match_power_iteration(edges):
     got = {r["node"]: r["hub"] for r in graph.hits_hubs(edges, max_iter=1000, tol=1e-9).collect()}
     for node in nodes:
         assert math.isclose(got[node], h[idx[node]], abs_tol=1e-5)
+
+
+def test_hop_sums_search_only_from_addresses_that_need_it(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    pairs = {(f"c{a}", f"c{b}") for a, b in random.integers(0, 12, (22, 2))}
+    pairs |= {(f"leaf{i}", f"c{i % 5}") for i in range(20)} | {(f"c{i % 4}", f"tip{i}") for i in range(8)}
+    pairs |= {("leaf20", "tip0"), ("leaf21", "tip20"), ("both", "c1"), ("both", "tip21"), ("c2", "tip22"), ("c3", "tip22")}
+    pairs = {(a, b) for a, b in pairs if a != b}
+    searched, rank = [], graph.global_rank
+    monkeypatch.setattr(graph, "global_rank", lambda df, *rest: searched.extend(r.node for r in df.collect()) or rank(df, *rest))
+    got = {r.node: r for r in graph.hop_sums(spark.createDataFrame(sorted(pairs), "sender string, receiver string")).collect()}
+    assert searched and all(n == "both" or n.startswith("c") for n in searched)
+    want = {}
+    for start in {n for pair in pairs for n in pair}:
+        distance, frontier = {start: 0}, {start}
+        while frontier:
+            frontier = {b for a, b in pairs if a in frontier} - set(distance)
+            distance |= dict.fromkeys(frontier, max(distance.values()) + 1)
+        for node, d in distance.items():
+            if d:
+                want.setdefault(node, []).append(d)
+    assert set(got) == set(want)
+    for node, d in want.items():
+        r = got[node]
+        assert (r.reached, r.hops, r.farthest) == (len(d), sum(d), max(d))
+        assert math.isclose(r.reciprocals, sum(1 / x for x in d))
