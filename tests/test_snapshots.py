@@ -83,3 +83,34 @@ def test_eccentricity_follows_outgoing_edges(spark):
     components = spark.createDataFrame([(n, int(n != "out")) for n in ("a", "b", "c", "d", "out")], "node string, in_largest int")
     got = {r["node"]: r["eccentricity"] for r in graph.eccentricity(edges, components).collect()}
     assert got == {"a": 3, "b": 3, "c": 2, "d": 2, "out": 0}
+
+
+def test_passes_leave_out_addresses_without_mail(spark, monkeypatch):
+    senders = [f"s{i}@a.example" for i in range(30)]
+    rows = [(0, s, "hub@a.example", 1 + i % 3) for i, s in enumerate(senders)]
+    rows += [(0, "hub@a.example", "b@a.example", 2), (0, "b@a.example", "hub@a.example", 1), (0, senders[0], "c@a.example", 3)]
+    sizes, cut = [], snapshots.cut_lineage
+
+    def watched(df):
+        kept = cut(df)
+        if "x_before" in df.columns:
+            sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(snapshots, "cut_lineage", watched)
+    edges = spark.createDataFrame(rows, "snap int, sender string, receiver string, weight long")
+    got = {r["node"]: r for r in snapshots.rank_and_eigenvector(edges).collect()}
+    assert max(sizes) == 4  # two that exchange mail, one for all senders, and the one that hears only from a sender
+
+    names = sorted(got)
+    assert len(names) == 33
+    at = {n: i for i, n in enumerate(names)}
+    weight = np.zeros((33, 33))
+    for _, a, b, w in rows:
+        weight[at[a], at[b]] = w
+    x, z = np.ones(33), np.ones(33)
+    for _ in range(100):
+        x = x + (weight > 0).T @ x
+        z = 1 + 0.85 * (weight / np.maximum(weight.sum(axis=1), 1)[:, None]).T @ z
+    assert [got[n]["eigenvector"] for n in names] == pytest.approx(x / np.linalg.norm(x), abs=1e-5)
+    assert [got[n]["pagerank"] for n in names] == pytest.approx(z / z.sum(), abs=1e-5)
