@@ -202,3 +202,10 @@ def test_classifiers_on_held_out_texts(spark):
 )
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_ids_of_many_texts_stay_with_their_rows(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.range(2 * sentence_pieces.TOGETHER + 7).coalesce(1).selectExpr("id", "concat('text ', id) AS text")
+    decoded = sentence_pieces.decode_documents(sentence_pieces.encode_documents(docs, path), path)
+    assert decoded.filter("decoded = text").count() == 2 * sentence_pieces.TOGETHER + 7
