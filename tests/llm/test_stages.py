@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from mailsift.llm import decontamination, labelled, quality, repeated_text, secrets
+from mailsift.llm import decontamination, labelled, quality, repeated_text, secrets, staging
 
 
 def test_redaction_tells_rows_apart(spark):
@@ -59,3 +60,14 @@ def test_decontamination_of_headings_and_short_items(spark):
     items = spark.createDataFrame([(1, item), (2, short), (3, "the river")], "item_id long, text string")
     found = decontamination.find_contamination(docs, items).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 2)]
+
+
+def test_workers_get_few_rows_at_once(spark):
+    @F.pandas_udf("long")
+    def together(ids: pd.Series) -> pd.Series:
+        return pd.Series([len(ids)] * len(ids))
+
+    before = spark.conf.get(staging.BATCH_ROWS)
+    stored = staging.staged(spark.range(0, 2500, 1, 1).select(together("id").alias("n")), "batches")
+    assert stored.agg(F.max("n")).first()[0] == 1000
+    assert spark.conf.get(staging.BATCH_ROWS) == before
