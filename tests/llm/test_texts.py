@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -209,3 +211,13 @@ def test_ids_of_many_texts_stay_with_their_rows(spark):
     docs = spark.range(2 * sentence_pieces.TOGETHER + 7).coalesce(1).selectExpr("id", "concat('text ', id) AS text")
     decoded = sentence_pieces.decode_documents(sentence_pieces.encode_documents(docs, path), path)
     assert decoded.filter("decoded = text").count() == 2 * sentence_pieces.TOGETHER + 7
+
+
+def test_places_of_repeated_names_return_in_one_row_per_stretch():
+    places, names = [np.arange(3)] * 20, [np.arange(3 * i, 3 * i + 3).astype(np.uint64) for i in range(20)]
+    stretches = [repeated_text._frame(s, repeated_text._dealt(list(range(20 * s, 20 * s + 20)), places, names, 1, 8)) for s in (0, 1)]
+    found = repeated_text._repeated(8)(pd.concat(stretches))
+    assert list(found["stretch"]) == [0, 1]
+    texts = repeated_text._by_text(found[found["stretch"] == 1])
+    assert list(texts["node"]) == list(range(20, 40))
+    assert all(repeated_text._places(p).tolist() == [0, 1, 2] for p in texts["places"])
