@@ -11,3 +11,11 @@ def test_feature_matrix_is_stored_before_the_fits(spark, small_messages, monkeyp
     data, train, test = modelling._matrix_split(spark, "")
     assert data.inputFiles() and all("feature-matrix" in f for f in data.inputFiles())
     assert (train.count(), test.count()) == (8, 2)
+
+
+def test_labelled_features_are_stored_before_the_fits(spark, small_messages, monkeypatch):
+    monkeypatch.setattr(modelling, "messages", lambda *_: small_messages)
+    monkeypatch.setattr(modelling.text, "text_meta_features", lambda m: m.select("email_id"))
+    data, train, test = modelling.labelled_meta(spark, "")
+    assert data.inputFiles() and all("labelled-features" in f for f in data.inputFiles())
+    assert (train.count(), test.count()) == (8, 2)
