@@ -2,101 +2,123 @@
 (without a line break) followed directly by itself?
 
 A repeat with unit length p exists exactly when p consecutive positions i satisfy
-``t[i] == t[i + p]`` and ``t[i]`` is not a line break. Short unit lengths are each
-tested with one vectorised comparison. A repeat with a longer unit p makes the
-window of ``direct + 1`` characters at its start reappear exactly p later, so
-only the distances between equal windows (found by hashing) are tested for long
-units. The answer is exact, with no limit on the unit length.
+``t[i] == t[i + p]`` and ``t[i]`` is not a line break. Among so many positions, windows of
+half the length begin at every place of a coarse grid. So hashes of windows are compared
+on that grid only: for short units at each distance, for long ones between equal windows of
+a line. Each place found is then checked character by character, so the answer is exact, with no
+limit on the unit length. Texts are joined by line breaks and searched together.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 
 NEWLINE = 10
-
-
-def _repeat_at(codes: np.ndarray, usable: np.ndarray, p: int) -> bool:
-    match = (codes[:-p] == codes[p:]) & usable[:-p]
-    if np.count_nonzero(match) < p:
-        return False
-    edges = np.concatenate(([-1], np.flatnonzero(~match), [match.size]))
-    return bool(np.max(np.diff(edges)) - 1 >= p)
-
-
-def _window_hashes(codes: np.ndarray, usable: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Polynomial hashes of the line-break-free windows of ``width`` characters, and their starts."""
-    windows = sliding_window_view(codes.astype(np.uint64), width)
-    clean = sliding_window_view(usable, width).all(axis=1)
-    weights = np.power(np.uint64(1_000_003), np.arange(width, dtype=np.uint64))
-    with np.errstate(over="ignore"):
-        hashes = (windows * weights).sum(axis=1, dtype=np.uint64)
-    starts = np.flatnonzero(clean)
-    return hashes[starts], starts
-
-
-def _window_distances(codes: np.ndarray, usable: np.ndarray, width: int) -> np.ndarray:
-    """Sorted distinct distances between equal line-break-free windows of ``width`` characters."""
-    hashes, starts = _window_hashes(codes, usable, width)
-    if starts.size < 2:
-        return np.empty(0, dtype=np.int64)
-    order = np.argsort(hashes, kind="stable")
-    ranked, pos = hashes[order], starts[order]
-    cuts = np.flatnonzero(np.diff(ranked)) + 1
-    found = []
-    for group in np.split(pos, cuts):
-        if group.size > 1:
-            d = np.subtract.outer(group, group).ravel()
-            found.append(d[d >= width])
-    if not found:
-        return np.empty(0, dtype=np.int64)
-    return np.unique(np.concatenate(found))
-
-
-def _short_repeat(codes: np.ndarray, usable: np.ndarray, lo: int, hi: int) -> bool:
-    """Any repeat with unit length in [lo, hi], all lengths in one 2-D comparison.
-
-    The text is padded with ``hi`` distinct values that match nothing, so every
-    position compares against a shifted copy; a column's longest run of
-    matches is the distance to its last mismatch.
-    """
-    if hi < lo:
-        return False
-    n = codes.size
-    pad = np.uint32(0xFFFFFFFF) - np.arange(hi, dtype=np.uint32)
-    padded = np.concatenate((codes, pad))
-    ahead = sliding_window_view(padded, hi + 1)[:n, lo:]
-    match = (ahead == codes[:, None]) & usable[:, None]
-    rows = np.arange(n)[:, None]
-    last_miss = np.maximum.accumulate(np.where(match, -1, rows), axis=0)
-    longest = (rows - last_miss).max(axis=0)
-    return bool(np.any(longest >= np.arange(lo, hi + 1)))
-
-
-def has_immediate_repeat(text: str | None, min_unit: int = 10, direct: int = 64) -> bool:
-    if not text or len(text) < 2 * min_unit:
-        return False
-    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    usable = codes != NEWLINE
-    half = codes.size // 2
-    # Any repeat makes some window of min_unit characters occur twice.
-    hashes, _ = _window_hashes(codes, usable, min_unit)
-    if np.unique(hashes).size == hashes.size:
-        return False
-    if _short_repeat(codes, usable, min_unit, min(direct, half)):
-        return True
-    if half <= direct:
-        return False
-    for p in _window_distances(codes, usable, direct + 1):
-        if p > half:
-            break
-        if _repeat_at(codes, usable, int(p)):
-            return True
-    return False
+#: Characters searched together; a longer text is searched alone.
+CHUNK = 1 << 18
+#: Units from this length on are found by equal windows, shorter ones at each distance.
+LONG = 80
+_BASE, _LINE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+class _Search:
+    """Texts joined by line breaks, with hashes of all their windows."""
+
+    def __init__(self, texts: list[str]):
+        self.codes = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        self.breaks = self.codes == NEWLINE
+        self.codes[self.breaks] = np.arange(1 << 32, (1 << 32) + np.count_nonzero(self.breaks), dtype=np.uint64)  # no two are equal
+        self.starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+        self.found = np.zeros(len(texts), bool)
+        self.powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(self.codes), _BASE)]))
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.codes * self.powers[:-1])])
+
+    def windows(self, width: int) -> np.ndarray:
+        sums = self.total[width:] - self.total[:-width]
+        return sums * self.powers[::-1][: len(sums)]
+
+    def check(self, at: np.ndarray, unit: np.ndarray) -> None:
+        """Mark the texts where ``unit`` characters in a row, with the one at ``at`` among them, equal those ``unit`` later."""
+        text = np.searchsorted(self.starts, at, "right") - 1
+        for i, p, own in zip(at.tolist(), unit.tolist(), text.tolist()):
+            if self.found[own]:
+                continue
+            low = max(i - p + 1, 0)
+            before = self.codes[low:i] != self.codes[low + p : i + p]
+            ahead = self.codes[i + p : i + 2 * p]
+            after = self.codes[i : i + len(ahead)] != ahead
+            run = int(before[::-1].argmax()) if before.any() else len(before)
+            run += int(after.argmax()) if after.any() else len(after)
+            self.found[own] = run >= p
+
+    def short_units(self, least: int) -> None:
+        while least < LONG:
+            width = least // 2
+            step = least - width + 1
+            if len(self.codes) > least + width:
+                hashes = self.windows(width)
+                grid = hashes[::step]
+                for p in range(least, min(2 * least, LONG)):
+                    later = hashes[p::step]
+                    at = np.flatnonzero(grid[: len(later)] == later) * step
+                    self.check(at, np.full(len(at), p))
+            least *= 2
+
+    def _half_repeats(self, i: np.ndarray, p: np.ndarray) -> np.ndarray:
+        """Whether half a unit before or after ``i`` comes again ``p`` later, as it does in every repeat."""
+        half, shift = p // 2, self.powers[p]
+        part = lambda a, b: self.total[b] - self.total[a]
+        end, low = np.minimum(i + half, len(self.codes) - p), np.maximum(i - half, 0)
+        after = (end == i + half) & (part(i, end) * shift == part(i + p, end + p))
+        return after | (low == i - half) & (part(low, i) * shift == part(low + p, i + p))
+
+    def long_units(self, least: int) -> None:
+        width = least // 2
+        step = least - width + 1
+        if len(self.codes) < 2 * least:
+            return
+        keys = self.windows(width)
+        keys = keys + np.cumsum(self.breaks)[: len(keys)].astype(np.uint64) * _LINE
+        slots = keys >> np.uint64(44)
+        wanted = np.zeros(1 << 20, bool)
+        wanted[slots[::step]] = True
+        places = np.flatnonzero(wanted[slots])
+        places = places[np.argsort(keys[places], kind="stable")]
+        keys, first, ahead = keys[places], np.flatnonzero(places % step == 0), 1
+        while len(first):
+            first = first[: np.searchsorted(first, len(places) - ahead)]
+            first = first[keys[first] == keys[first + ahead]]
+            i = places[first]
+            p = places[first + ahead] - i
+            i, p = i[p >= least], p[p >= least]
+            near = self._half_repeats(i, p)
+            self.check(i[near], p[near])
+            first = first[~self.found[np.searchsorted(self.starts, places[first], "right") - 1]]
+            ahead += 1
+
+
+def _flags(texts: list[str], min_unit: int) -> np.ndarray:
+    search = _Search(texts)
+    search.short_units(min_unit)
+    search.long_units(max(min_unit, LONG))
+    return search.found
 
 
 def immediate_repeat_flags(texts: pd.Series, min_unit: int = 10) -> pd.Series:
     """0/1 flag per text of a pandas batch."""
-    return texts.map(lambda t: int(has_immediate_repeat(t, min_unit))).astype("int32")
+    out, some, size = [], [], 0
+    for text in texts:
+        text = text or ""
+        if some and size + len(text) > CHUNK:
+            out.append(_flags(some, min_unit))
+            some, size = [], 0
+        some.append(text)
+        size += len(text) + 1
+    if some:
+        out.append(_flags(some, min_unit))
+    return pd.Series(np.concatenate(out) if out else [], index=texts.index, dtype="int32")
+
+
+def has_immediate_repeat(text: str | None, min_unit: int = 10) -> bool:
+    return bool(immediate_repeat_flags(pd.Series([text], dtype=object), min_unit).iloc[0])

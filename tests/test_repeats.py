@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -55,6 +56,17 @@ def test_long_units_match_regex():
         assert has_immediate_repeat(body) == (PATTERN.search(body) is not None), repr(body)
 
 
+def test_memory_grows_with_the_text_alone():
+    phrase = "one and the same phrase comes again and again with another number behind it each time "
+    body = "".join(f"{phrase}{i * i} " for i in range(2000))
+    tracemalloc.start()
+    assert not has_immediate_repeat(body)
+    assert has_immediate_repeat(body + body[-100_000:])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * len(body)
+
+
 def test_flag_column_in_pattern_signals(spark):
     rows = [(i, t) for i, t in enumerate(CASES)]
     m = spark.createDataFrame(rows, "email_id long, full_text string")
