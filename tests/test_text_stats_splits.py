@@ -151,3 +151,20 @@ def test_term_weights_are_worked_out_where_the_messages_are(spark):
     assert set(rows) == {(1, "aa"), (1, "bb"), (1, "aa bb"), (1, "bb aa"), (2, "bb"), (2, "cc"), (2, "bb cc")}
     rare, common = math.log(5 / 2) + 1, math.log(5 / 3) + 1
     assert math.isclose(rows[1, "aa"], 2 * rare / math.sqrt(6 * rare**2 + common**2))
+
+
+def test_a_bounded_sample_leaves_little_more_than_itself(spark):
+    df = spark.range(20_000).withColumnRenamed("id", "email_id").repartition(16)
+    order = F.xxhash64("email_id")
+    want = [r.email_id for r in df.orderBy(order).limit(300).collect()]
+    assert [r.email_id for r in splits.smallest_hashes(df, 300).collect()] == want
+    assert splits._lowest_ranges(df, 300, order).count() < 330
+    assert splits.smallest_hashes(df, 50_000).count() == 20_000
+
+
+def test_split_column_agrees_with_the_split_table(spark):
+    rows = [(i, ts(i * 7 % 10)) for i in range(23)]
+    m = spark.createDataFrame(rows, "email_id long, utc_date timestamp_ntz")
+    for fraction in (0.0, 0.8, 1.0):
+        want = {r.email_id: r.split for r in splits.chronological_split(m, fraction).collect()}
+        assert {r.email_id: r.split for r in splits.with_chronological_split(m, fraction).collect()} == want
