@@ -211,3 +211,12 @@ def test_hop_sums_search_only_from_addresses_that_need_it(spark, monkeypatch):
         r = got[node]
         assert (r.reached, r.hops, r.farthest) == (len(d), sum(d), max(d))
         assert math.isclose(r.reciprocals, sum(1 / x for x in d))
+
+
+def test_only_edges_that_may_lie_on_a_cycle_are_coloured(spark):
+    chain = [(f"c{i:02}", f"c{i + 1:02}") for i in range(3)]
+    e = spark.createDataFrame([*chain, ("a", "b"), ("b", "a"), ("b", "c00"), ("z", "a"), ("l", "l")], "sender string, receiver string")
+    left = graph._between_writers(e.filter("sender != receiver"))
+    assert {tuple(r) for r in left.collect()} == {("a", "b"), ("b", "a")}
+    got = {r.node: (r.component, r.size, r.in_largest) for r in graph.strong_components(e).collect()}
+    assert got == {n: ("a", 2, 1) if n in "ab" else (n, 1, 0) for n in ("a", "b", "c00", "c01", "c02", "c03", "z", "l")}
